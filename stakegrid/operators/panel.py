@@ -78,11 +78,14 @@ def clean_panel(panel: DataFrame) -> DataFrame:
 
 def unmasked_panel(cells: DataFrame, firm_years: DataFrame, ownership_names: DataFrame,
                    country: str = PREFERRED_COUNTRY) -> DataFrame:
-    """Panel rows of register companies' complete replies, before masking and cleaning."""
-    accepted = cells.where(F.size("missing_columns") == 0)
+    """Panel rows of register companies, before masking and cleaning.
+
+    ``cells`` are reply cells of complete tables only, as given by
+    ``latest_reply_cells(log, complete_only=True)``.
+    """
     orbis = first_company_names(firm_years).select("BVD_ID", F.col("company_name").alias("company_name_orbis"))
     # The inner join keeps only companies of the register and stamps their register name.
-    slots = owner_slots(accepted.join(orbis, "BVD_ID"))
+    slots = owner_slots(cells.join(orbis, "BVD_ID"))
     dictionary = name_id_dictionary(ownership_names)
     preferred = preferred_country_owner(slots, country)
     resolved = resolve_ids(preferred, dictionary)
@@ -100,4 +103,5 @@ def format_replies(cells: DataFrame, firm_years: DataFrame, ownership_names: Dat
 def format_panel(response_log: DataFrame, firm_years: DataFrame, ownership_names: DataFrame,
                  country: str = PREFERRED_COUNTRY) -> DataFrame:
     """Newest structured reply of every register company, formatted."""
-    return format_replies(latest_reply_cells(response_log), firm_years, ownership_names, country)
+    cells = latest_reply_cells(response_log, complete_only=True)
+    return format_replies(cells, firm_years, ownership_names, country)

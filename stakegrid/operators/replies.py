@@ -101,54 +101,66 @@ def with_texts(replies: DataFrame) -> DataFrame:
     """Add ``item_pos``, ``first_text`` and ``slot_text`` from the ``body`` column."""
     parsed = replies.withColumn("_v", F.try_parse_json("body"))
     return (parsed.withColumns({"_first": first_text(F.col("_v")),
-                                "slot_text": slot_text(F.col("_v"))})
+                                "slot_text": slot_text(F.col("_v")),
+                                "envelope_ok": F.coalesce(envelope_ok(F.col("_v")), F.lit(False))})
             .withColumns({"item_pos": F.col("_first.item_pos"),
                           "first_text": F.col("_first.text")})
             .drop("_v", "_first"))
 
 
-def reply_table(text: Column) -> Column:
-    """Parse a JSON table in any of its three layouts.
+def with_reply_table(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Parse the JSON table in ``text_col`` in any of its three layouts.
 
-    Returns ``struct(layout, rows, missing_columns)``: ``rows`` is an array of
-    ``map<string, variant>``, one per table row in row order; ``layout`` is
-    ``records`` (a list of objects), ``index`` (``{column: {index: value}}``,
-    rows ordered by the integer index) or ``columns`` (``{column: [values]}``).
-    Invalid JSON, other shapes and tables without rows give a null layout.
+    Adds ``layout`` and ``rows``: ``rows`` is an array of ``map<string, variant>``,
+    one per table row in row order; ``layout`` is ``records`` (a list of
+    objects), ``index`` (``{column: {index: value}}``, rows ordered by the
+    integer index) or ``columns`` (``{column: [values]}``).  Invalid JSON,
+    other shapes and tables without rows give null for both.
+
+    Each step is its own projection, so the text is parsed once per row
+    rather than once per use inside the lambdas below.
     """
-    t = F.try_parse_json(text)
-    as_list = F.try_variant_get(t, "$", "array<variant>")
-    rec_rows = F.transform(as_list, lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
-    rec_ok = (as_list.isNotNull() & (F.size(as_list) > 0)
-              & F.forall(rec_rows, lambda r: r.isNotNull()))
-
-    as_map = F.try_variant_get(t, "$", "map<string,variant>")
-    has_cols = as_map.isNotNull() & (F.size(as_map) > 0)
-
-    col_maps = F.transform_values(as_map, lambda k, x: F.try_variant_get(x, "$", "map<string,variant>"))
-    keys = F.array_distinct(F.flatten(F.transform(
-        F.map_values(col_maps), lambda x: F.coalesce(F.map_keys(x), F.array().cast("array<string>")))))
-    idx_ok = (has_cols & F.forall(F.map_values(col_maps), lambda x: x.isNotNull())
-              & (F.size(keys) > 0)
-              & F.forall(keys, lambda k: k.rlike(r"^[+-]?[0-9]+$") & k.try_cast("bigint").isNotNull()))
+    parsed = df.withColumn("_t", F.try_parse_json(text_col))
+    shaped = parsed.withColumns({
+        "_list": F.try_variant_get("_t", "$", "array<variant>"),
+        "_map": F.try_variant_get("_t", "$", "map<string,variant>"),
+    })
+    lists = shaped.withColumns({
+        "_rec_rows": F.transform("_list", lambda e: F.try_variant_get(e, "$", "map<string,variant>")),
+        "_col_maps": F.transform_values("_map", lambda k, x: F.try_variant_get(x, "$", "map<string,variant>")),
+        "_col_lists": F.transform_values("_map", lambda k, x: F.try_variant_get(x, "$", "array<variant>")),
+    })
+    has_cols = F.col("_map").isNotNull() & (F.size("_map") > 0)
+    keyed = lists.withColumns({
+        "_keys": F.array_distinct(F.flatten(F.transform(
+            F.map_values("_col_maps"), lambda x: F.coalesce(F.map_keys(x), F.array().cast("array<string>"))))),
+        "_sizes": F.transform(F.map_values("_col_lists"), lambda a: F.size(a)),
+        "_rec_ok": (F.col("_list").isNotNull() & (F.size("_list") > 0)
+                    & F.forall("_rec_rows", lambda r: r.isNotNull())),
+        "_maps_ok": has_cols & F.forall(F.map_values("_col_maps"), lambda x: x.isNotNull()),
+        "_lists_ok": has_cols & F.forall(F.map_values("_col_lists"), lambda a: a.isNotNull()),
+    })
+    n = F.array_max("_sizes")
+    checked = keyed.withColumns({
+        "_idx_ok": (F.col("_maps_ok") & (F.size("_keys") > 0)
+                    & F.forall("_keys", lambda k: k.rlike(r"^[+-]?[0-9]+$") & k.try_cast("bigint").isNotNull())),
+        "_col_ok": F.col("_lists_ok") & (n == F.array_min("_sizes")) & (n > 0),
+        "_n": n,
+    })
+    layout = (F.when(F.col("_rec_ok"), F.lit("records")).when(F.col("_idx_ok"), F.lit("index"))
+              .when(F.col("_col_ok"), F.lit("columns")))
     ordered_keys = F.transform(
-        F.array_sort(F.transform(keys, lambda k: F.struct(k.try_cast("bigint").alias("n"), k.alias("k")))),
+        F.array_sort(F.transform("_keys", lambda k: F.struct(k.try_cast("bigint").alias("n"), k.alias("k")))),
         lambda s: s["k"])
     idx_rows = F.transform(ordered_keys, lambda k: F.transform_values(
-        col_maps, lambda c, m: F.try_element_at(m, k)))
-
-    col_lists = F.transform_values(as_map, lambda k, x: F.try_variant_get(x, "$", "array<variant>"))
-    sizes = F.transform(F.map_values(col_lists), lambda a: F.size(a))
-    n = F.array_max(sizes)
-    col_ok = (has_cols & F.forall(F.map_values(col_lists), lambda a: a.isNotNull())
-              & (n == F.array_min(sizes)) & (n > 0))
-    col_rows = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.transform_values(
-        col_lists, lambda c, a: F.get(a, i)))
-
-    layout = (F.when(rec_ok, F.lit("records")).when(idx_ok, F.lit("index"))
-              .when(col_ok, F.lit("columns")))
-    rows = F.when(rec_ok, rec_rows).when(idx_ok, idx_rows).when(col_ok, col_rows)
-    return F.struct(layout.alias("layout"), rows.alias("rows"))
+        "_col_maps", lambda c, m: F.try_element_at(m, k)))
+    col_rows = F.transform(F.sequence(F.lit(0), F.col("_n") - 1), lambda i: F.transform_values(
+        "_col_lists", lambda c, a: F.get(a, i)))
+    rows = (F.when(F.col("_rec_ok"), F.col("_rec_rows")).when(F.col("_idx_ok"), idx_rows)
+            .when(F.col("_col_ok"), col_rows))
+    temps = ["_t", "_list", "_map", "_rec_rows", "_col_maps", "_col_lists", "_keys", "_sizes",
+             "_rec_ok", "_maps_ok", "_lists_ok", "_idx_ok", "_col_ok", "_n"]
+    return checked.withColumns({"layout": layout, "rows": rows}).drop(*temps)
 
 
 def missing_columns(rows: Column, columns=REPLY_COLUMNS) -> Column:
@@ -160,26 +172,34 @@ def missing_columns(rows: Column, columns=REPLY_COLUMNS) -> Column:
 def parse_tables(replies: DataFrame) -> DataFrame:
     """Per reply: ``text`` (fixed slot, else first text), ``layout``, ``rows``, ``missing_columns``."""
     texts = with_texts(replies).withColumn("text", F.coalesce("slot_text", "first_text"))
-    parsed = texts.withColumn("_table", reply_table(F.col("text")))
-    return (parsed.withColumns({"layout": F.col("_table.layout"), "rows": F.col("_table.rows")})
-            .withColumn("missing_columns", F.when(F.col("layout").isNotNull(), missing_columns(F.col("rows"))))
-            .drop("_table"))
+    tables = with_reply_table(texts, "text")
+    return tables.withColumn("missing_columns",
+                             F.when(F.col("layout").isNotNull(), missing_columns(F.col("rows"))))
 
 
-def reply_cells(tables: DataFrame) -> DataFrame:
-    """One row per table row: ``row_pos`` and the eleven reply cells as Variant (null if absent)."""
+def reply_cells(tables: DataFrame, complete_only: bool = False) -> DataFrame:
+    """One row per table row: ``row_pos`` and the eleven reply cells as Variant (null if absent).
+
+    With ``complete_only``, tables lacking one of the eleven columns give no rows.
+    The explode is an outer one filtered on its own output: a plain explode
+    lets the optimizer copy the whole parse into a filter below the join with
+    the log, where it would run on every stored body instead of the newest.
+    """
     keep = [c for c in ("BVD_ID", "model", "stage", "log_id", "saved_at", "layout", "missing_columns")
             if c in tables.columns]
-    exploded = tables.where(F.col("layout").isNotNull()).select(
-        *keep, F.posexplode("rows").alias("row_pos", "_row"))
+    usable = F.col("layout").isNotNull()
+    if complete_only:
+        usable = usable & (F.size("missing_columns") == 0)
+    exploded = (tables.select(*keep, F.posexplode_outer(F.when(usable, F.col("rows"))).alias("row_pos", "_row"))
+                .where(F.col("_row").isNotNull()))
     return (exploded.withColumn("row_pos", F.col("row_pos").cast("bigint"))
             .withColumns({c: F.try_element_at(F.col("_row"), F.lit(c)) for c in REPLY_COLUMNS})
             .drop("_row"))
 
 
-def latest_reply_cells(log: DataFrame) -> DataFrame:
+def latest_reply_cells(log: DataFrame, complete_only: bool = False) -> DataFrame:
     """Cells of every row of every newest structured reply."""
-    return reply_cells(parse_tables(latest_bodies(log, STAGE_STRUCTURE)))
+    return reply_cells(parse_tables(latest_bodies(log, STAGE_STRUCTURE)), complete_only)
 
 
 def cells_as_json_text(cells: DataFrame) -> DataFrame:
@@ -204,7 +224,8 @@ def cyclic_explode(df: DataFrame, columns=OWNER_CELLS) -> DataFrame:
     gives null; with all lists empty one row remains.  ``owner_pos`` numbers the slots.
     """
     n = F.greatest(F.lit(1), *[F.size(F.col(c)) for c in columns])
-    slots = df.withColumn("owner_pos", F.explode(F.sequence(F.lit(0), n - 1)))
+    # n >= 1, so the outer explode yields the same rows and infers no pushed-down filter.
+    slots = df.withColumn("owner_pos", F.explode_outer(F.sequence(F.lit(0), n - 1)))
     i = F.col("owner_pos")
     return slots.withColumns({
         c: F.when(F.size(F.col(c)) > 0, F.get(F.col(c), F.try_mod(i, F.size(F.col(c)))))

@@ -33,7 +33,8 @@ def build_session(master: str | None = None, app_name: str = "stakegrid",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**RECOMMENDED_CONF, **quiet, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -70,3 +71,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def local_path(path: str) -> str:
     """A path usable by plain Python file IO (shared mounts on a cluster)."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through the session's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
