@@ -98,7 +98,7 @@ def response_sink(spark: SparkSession, folder: str, store: str | None = None) ->
     batch = parse_file_names(Tables(spark, folder).response_log).withColumnRenamed("body", "response")
     append_replies(batch, store)
     append_replies(batch, store)
-    return read_replies(spark, store)
+    return read_replies(spark, store).select("log_id", "BVD_ID", "model", "stage", "saved_at", "response")
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,11 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/stakegrid/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path
+    """A new, unique path below the checkpoint root for one job run (not yet created)."""
+    return f"{checkpoint_root(spark)}/stakegrid/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:
