@@ -56,7 +56,8 @@ def _split_records(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.Dat
                 lines.append(n)
                 headers.append(header)
                 fields.append(record)
-        yield pd.DataFrame({key: keys, "line": lines, "header": headers, "fields": fields})
+        if keys:
+            yield pd.DataFrame({key: keys, "line": lines, "header": headers, "fields": fields})
 
 
 def csv_records(files: DataFrame, key: str) -> DataFrame:
