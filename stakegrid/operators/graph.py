@@ -1,9 +1,10 @@
 """Control graphs of the register, one graph per year.
 
 Both jobs iterate joins until nothing changes.  Each round is one equi-join
-on (year, node) plus an anti-join, checkpointed to the shared checkpoint
+on (year, node) plus an anti-join, stored as a table in the shared checkpoint
 folder so lineage stays short however many rounds a deep chain needs.  The
-number of rounds is the graph's depth (or diameter), not its size.
+number of rounds follows the graph's depth, not its size; business groups
+also jump pointers, so their rounds grow with the logarithm of the diameter.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakegrid.operators.register import control_edges
-from stakegrid.session import checkpoint_root
+from stakegrid.session import materialize
 
 
 def _edges(control_years: DataFrame) -> DataFrame:
@@ -24,22 +25,20 @@ def _edges(control_years: DataFrame) -> DataFrame:
 def reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """All (year, src, node, depth): nodes reachable from ``src`` along that year's edges,
     with the fewest edges needed.  Breadth-first, so the first arrival is the shortest."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges, "edges")
     step = edges.select("year", F.col("src").alias("node"), F.col("dst").alias("next"))
     reach = edges.select("year", "src", F.col("dst").alias("node"), F.lit(1).cast("bigint").alias("depth"))
-    reach = reach.checkpoint(eager=True)
+    reach = materialize(reach, "reach")
     frontier = reach
     for _ in range(max_rounds):
         grown = (frontier.join(step, ["year", "node"])
                  .select("year", "src", F.col("next").alias("node"), (F.col("depth") + 1).alias("depth"))
                  .distinct()
-                 .join(reach, ["year", "src", "node"], "left_anti")
-                 .checkpoint(eager=True))
+                 .join(reach, ["year", "src", "node"], "left_anti"))
+        grown = materialize(grown, "reach-round")
         if grown.isEmpty():
             return reach
-        reach = reach.unionByName(grown).checkpoint(eager=True)
+        reach = materialize(reach.unionByName(grown), "reach")
         frontier = grown
     raise RuntimeError(f"control chains deeper than {max_rounds} rounds")
 
@@ -67,23 +66,26 @@ def ultimate_owner_chains(control_years: DataFrame) -> DataFrame:
 
 def business_groups(control_years: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected components of each year's control links, named by the smallest member ID."""
-    spark = control_years.sparkSession
-    checkpoint_root(spark)
     e = _edges(control_years)
     links = (e.select("year", F.col("src").alias("a"), F.col("dst").alias("b"))
              .unionByName(e.select("year", F.col("dst").alias("a"), F.col("src").alias("b")))
-             .distinct().checkpoint(eager=True))
-    labels = (links.select("year", F.col("a").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint(eager=True))
+             .distinct())
+    links = materialize(links, "links")
+    labels = materialize(links.select("year", F.col("a").alias("node")).distinct()
+                         .withColumn("label", F.col("node")), "labels")
     for _ in range(max_rounds):
         offered = (links.join(labels.withColumnRenamed("node", "a"), ["year", "a"])
                    .groupBy("year", F.col("b").alias("node")).agg(F.min("label").alias("_offer")))
-        updated = (labels.join(offered, ["year", "node"], "left")
-                   .withColumn("_new", F.least("label", F.coalesce("_offer", "label")))
-                   .checkpoint(eager=True))
+        stepped = (labels.join(offered, ["year", "node"], "left")
+                   .withColumn("_new", F.least("label", F.coalesce("_offer", "label"))))
+        # Pointer jumping: also take the label of one's label, halving chain lengths each round.
+        hop = stepped.select("year", F.col("node").alias("_new"), F.col("_new").alias("_hop"))
+        updated = (stepped.join(hop, ["year", "_new"], "left")
+                   .withColumn("_new", F.least("_new", F.coalesce("_hop", "_new"))).drop("_hop"))
+        updated = materialize(updated, "labels-round")
         if updated.where(F.col("_new") < F.col("label")).isEmpty():
             break
-        labels = updated.select("year", "node", F.col("_new").alias("label")).checkpoint(eager=True)
+        labels = updated.select("year", "node", F.col("_new").alias("label"))
     else:
         raise RuntimeError(f"business groups not settled after {max_rounds} rounds")
     sizes = labels.groupBy("year", "label").agg(F.count(F.lit(1)).alias("group_size"))

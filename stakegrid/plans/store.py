@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stakegrid.schemas import PANEL_COLUMNS, PANEL_SCHEMA, STORED_REPLY
-from stakegrid.session import path_exists
+from stakegrid.session import materialize, path_exists
 
 PANEL_STORE_SCHEMA = T.StructType([
     *PANEL_SCHEMA.fields,
@@ -84,7 +84,7 @@ def append_replies(replies: DataFrame, path: str) -> None:
     if path_exists(spark, path):
         existing = spark.read.schema(STORED_REPLY).parquet(path).select("log_id")
         # Materialise the new rows first: the append must not read the folder it writes to.
-        new = incoming.join(existing, "log_id", "left_anti").checkpoint(eager=True)
+        new = materialize(incoming.join(existing, "log_id", "left_anti"), "new-replies")
     new.repartition("stage", "model").write.mode("append").partitionBy("stage", "model").parquet(path)
 
 

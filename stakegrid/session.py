@@ -75,3 +75,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a new Parquet table below the checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint but computes the plan only
+    once, and the table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
