@@ -4,7 +4,8 @@ Both jobs iterate joins until nothing changes.  Each round is one equi-join
 on (year, node) plus an anti-join, stored as a table in the shared checkpoint
 folder so lineage stays short however many rounds a deep chain needs.  The
 number of rounds follows the graph's depth, not its size; business groups
-also jump pointers, so their rounds grow with the logarithm of the diameter.
+use the large-star / small-star steps, whose rounds grow with the
+logarithm of the component size.
 """
 
 from __future__ import annotations
@@ -64,30 +65,53 @@ def ultimate_owner_chains(control_years: DataFrame) -> DataFrame:
                  F.min("depth").alias("depth")))
 
 
+def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Undirected edges as (year, a, b) with a < b, without self loops or repeats."""
+    return (edges.where(F.col(a) != F.col(b))
+            .select("year", F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every node to the smallest node of its closed neighbourhood of larger neighbours' centre."""
+    both = (e.select("year", F.col("a").alias("u"), F.col("b").alias("v"))
+            .unionByName(e.select("year", F.col("b").alias("u"), F.col("a").alias("v"))))
+    centre = both.groupBy("year", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    larger = both.where(F.col("v") > F.col("u")).join(centre, ["year", "u"])
+    return _canonical(larger, "v", "m")
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    centre = e.groupBy("year", F.col("b").alias("hi")).agg(F.min("a").alias("m"))
+    spokes = (e.withColumnRenamed("b", "hi").join(centre, ["year", "hi"])
+              .select("year", F.col("a").alias("x"), "m"))
+    hubs = centre.select("year", F.col("hi").alias("x"), "m")
+    return _canonical(spokes.unionByName(hubs), "x", "m")
+
+
 def business_groups(control_years: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of each year's control links, named by the smallest member ID."""
-    e = _edges(control_years)
-    links = (e.select("year", F.col("src").alias("a"), F.col("dst").alias("b"))
-             .unionByName(e.select("year", F.col("dst").alias("a"), F.col("src").alias("b")))
-             .distinct())
-    links = materialize(links, "links")
-    labels = materialize(links.select("year", F.col("a").alias("node")).distinct()
-                         .withColumn("label", F.col("node")), "labels")
+    """Connected components of each year's control links, named by the smallest member ID.
+
+    Alternates the large-star and small-star steps until the edge set stops
+    changing; each component then is a star around its smallest ID.  Rounds
+    grow with the logarithm of the component size in practice.
+    """
+    e = materialize(_edges(control_years), "links")
+    nodes = (e.select("year", F.col("src").alias("node"))
+             .unionByName(e.select("year", F.col("dst").alias("node"))).distinct())
+    edges = materialize(_canonical(e, "src", "dst"), "stars")
     for _ in range(max_rounds):
-        offered = (links.join(labels.withColumnRenamed("node", "a"), ["year", "a"])
-                   .groupBy("year", F.col("b").alias("node")).agg(F.min("label").alias("_offer")))
-        stepped = (labels.join(offered, ["year", "node"], "left")
-                   .withColumn("_new", F.least("label", F.coalesce("_offer", "label"))))
-        # Pointer jumping: also take the label of one's label, halving chain lengths each round.
-        hop = stepped.select("year", F.col("node").alias("_new"), F.col("_new").alias("_hop"))
-        updated = (stepped.join(hop, ["year", "_new"], "left")
-                   .withColumn("_new", F.least("_new", F.coalesce("_hop", "_new"))).drop("_hop"))
-        updated = materialize(updated, "labels-round")
-        if updated.where(F.col("_new") < F.col("label")).isEmpty():
+        nxt = materialize(_small_star(_large_star(edges)), "stars")
+        keys = ["year", "a", "b"]
+        if nxt.join(edges, keys, "left_anti").isEmpty() and edges.join(nxt, keys, "left_anti").isEmpty():
             break
-        labels = updated.select("year", "node", F.col("_new").alias("label"))
+        edges = nxt
     else:
         raise RuntimeError(f"business groups not settled after {max_rounds} rounds")
-    sizes = labels.groupBy("year", "label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, ["year", "label"]).select(
-        "year", F.col("node").alias("BVD_ID"), F.col("label").alias("group_id"), "group_size")
+    # Every node is now a leaf of the star centred on its component's smallest ID.
+    centre = edges.select("year", F.col("b").alias("node"), F.col("a").alias("group_id"))
+    labels = nodes.join(centre, ["year", "node"], "left").withColumn(
+        "group_id", F.coalesce("group_id", "node"))
+    sizes = labels.groupBy("year", "group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, ["year", "group_id"]).select(
+        "year", F.col("node").alias("BVD_ID"), "group_id", "group_size")
