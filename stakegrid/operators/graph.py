@@ -39,7 +39,8 @@ def reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         grown = materialize(grown, "reach-round")
         if grown.isEmpty():
             return reach
-        reach = materialize(reach.unionByName(grown), "reach")
+        # Every round's frontier is stored, so the union of them stays a cheap scan.
+        reach = reach.unionByName(grown)
         frontier = grown
     raise RuntimeError(f"control chains deeper than {max_rounds} rounds")
 
