@@ -83,7 +83,13 @@ def research_requests(firm_years: DataFrame, response_log: DataFrame, panel_file
                       model: str = DEFAULT_MODEL) -> DataFrame:
     """One research request per pending company without a stored research reply."""
     pending = pending_companies(firm_years, response_log, panel_files, model)
-    todo = pending.where(~F.col("done") & ~F.col("has_research")).select("BVD_ID", "model")
+    todo = pending.where(~F.col("done") & ~F.col("has_research")).select("BVD_ID")
+    return research_requests_for(todo, firm_years, model)
+
+
+def research_requests_for(companies: DataFrame, firm_years: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
+    """One research request per company of ``companies`` (a ``BVD_ID`` column)."""
+    todo = companies.select("BVD_ID").distinct().withColumn("model", F.lit(model))
     names = first_company_names(firm_years).select(
         "BVD_ID", F.coalesce("company_name", F.lit("")).alias("company_name"),
         F.coalesce("company_international_name", F.lit("")).alias("company_international_name"))
@@ -96,6 +102,13 @@ def structure_requests(firm_years: DataFrame, control_years: DataFrame, response
     """One structuring request per pending company with research and no structured reply."""
     pending = pending_companies(firm_years, response_log, panel_files, model)
     todo = pending.where(~F.col("done") & F.col("has_research") & ~F.col("has_structure")).select("BVD_ID")
+    return structure_requests_for(todo, firm_years, control_years, response_log, model)
+
+
+def structure_requests_for(companies: DataFrame, firm_years: DataFrame, control_years: DataFrame,
+                           response_log: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
+    """One structuring request per company of ``companies`` whose newest research reply has text."""
+    todo = companies.select("BVD_ID").distinct()
     research = (with_texts(latest_bodies(response_log.where(
         F.col("file_name").endswith(f"_{model}_{STAGE_RESEARCH}.json")), STAGE_RESEARCH))
         .where(F.col("model") == F.lit(model))
@@ -126,7 +139,8 @@ def _call_partition(batches: Iterator[pd.DataFrame], client_factory: Callable[[]
                 saved = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 error = f"{type(err).__name__}: {err}"
             out.append((bvd_id, model, stage, saved, response, time.monotonic() - started, error))
-        yield pd.DataFrame(out, columns=[f.name for f in CALL_RESULT.fields])
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in CALL_RESULT.fields])
 
 
 def call_model(requests: DataFrame, client_factory: Callable[[], ModelClient], stage: str,

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from stakegrid.operators import enrich
 from stakegrid.operators.panel import format_replies
 from stakegrid.operators.progress import first_pending, pending_companies
+from stakegrid.operators.progress import refresh_companies as refresh_companies_plan
 from stakegrid.operators.replies import latest_bodies, parse_tables, reply_cells
 from stakegrid.plans.store import append_replies, read_panels, read_replies, write_panels
 from stakegrid.schemas import DEFAULT_MODEL, PANEL_COLUMNS, STAGE_RESEARCH, STAGE_STRUCTURE
-from stakegrid.session import path_exists, work_dir
+from stakegrid.session import materialize, path_exists, work_dir
 from stakegrid.sources.tables import Tables
 
 
@@ -119,9 +120,7 @@ def incremental_run(spark: SparkSession, folder: str, client_factory: Callable,
     state = RunState(spark, folder, state_dir or work_dir(spark, "run"))
     t = state.tables
     pending = pending_companies(t.firm_years, state.reply_log(), state.panel_files(), model)
-    chosen_dir = work_dir(spark, "chosen")
-    first_pending(pending, limit).write.parquet(chosen_dir)
-    chosen = spark.read.parquet(chosen_dir)
+    chosen = materialize(first_pending(pending, limit), "chosen")
 
     need_research = chosen.where(~F.col("has_research")).select("BVD_ID")
     research = enrich.research_requests(t.firm_years, state.reply_log(), state.panel_files(), model) \
@@ -133,22 +132,52 @@ def incremental_run(spark: SparkSession, folder: str, client_factory: Callable,
         .join(chosen.select("BVD_ID"), "BVD_ID", "left_semi")
     s_calls = run_stage(state, structure, client_factory, STAGE_STRUCTURE, parallelism)
 
-    log = state.reply_log()
-    replies = latest_bodies(log, STAGE_STRUCTURE).where(F.col("model") == F.lit(model)) \
-        .join(chosen.select("BVD_ID"), "BVD_ID", "left_semi")
+    written = _format_and_store(state, chosen.select("BVD_ID"), model)
+    return _run_report(chosen.select("BVD_ID", "rank"), r_calls, s_calls, written, model)
+
+
+def _format_and_store(state: RunState, companies: DataFrame, model: str) -> DataFrame:
+    """Format the newest structured replies of ``companies`` and replace their stored panels."""
+    t = state.tables
+    replies = latest_bodies(state.reply_log(), STAGE_STRUCTURE).where(F.col("model") == F.lit(model)) \
+        .join(companies, "BVD_ID", "left_semi")
     cells = reply_cells(parse_tables(replies), complete_only=True)
     panel = format_replies(cells, t.firm_years, t.ownership_names)
-    panel_dir = work_dir(spark, "run-panels")
-    panel.select(*PANEL_COLUMNS, "model", "row_pos", "owner_pos").write.parquet(panel_dir)
-    written = spark.read.parquet(panel_dir)
+    written = materialize(panel.select(*PANEL_COLUMNS, "model", "row_pos", "owner_pos"), "run-panels")
     if not written.isEmpty():
         write_panels(written, state.panels_path)
+    return written
+
 
+def _run_report(chosen: DataFrame, r_calls: DataFrame, s_calls: DataFrame, written: DataFrame,
+                model: str) -> DataFrame:
     calls = (r_calls.unionByName(s_calls).groupBy("BVD_ID")
              .agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("error").isNotNull()).alias("failed_calls")))
     rows = written.groupBy("BVD_ID").agg(F.count(F.lit(1)).alias("panel_rows"))
-    return (chosen.select("BVD_ID", "rank").join(calls, "BVD_ID", "left").join(rows, "BVD_ID", "left")
+    return (chosen.join(calls, "BVD_ID", "left").join(rows, "BVD_ID", "left")
             .select("BVD_ID", "rank", F.lit(model).alias("model"),
                     F.coalesce("calls", F.lit(0)).alias("calls"),
                     F.coalesce("failed_calls", F.lit(0)).alias("failed_calls"),
                     F.coalesce("panel_rows", F.lit(0)).alias("panel_rows")))
+
+
+def refresh_run(spark: SparkSession, folder: str, client_factory: Callable, state_dir: str,
+                model: str = DEFAULT_MODEL, parallelism: int | None = None) -> DataFrame:
+    """Redo the requested stages of every validly refreshed company, even when it is done.
+
+    Research is called again where requested, then structuring (it reads the
+    newest research reply, so a fresh one wins), and the newest structured
+    replies are formatted into panels that replace the stored ones.
+    """
+    state = RunState(spark, folder, state_dir)
+    t = state.tables
+    plan = materialize(refresh_companies_plan(t.refresh_requests, t.firm_years)
+                       .where(F.col("model") == F.lit(model)), "refresh-plan")
+    research = enrich.research_requests_for(plan.where("redo_research"), t.firm_years, model)
+    r_calls = run_stage(state, research, client_factory, STAGE_RESEARCH, parallelism)
+    structure = enrich.structure_requests_for(plan.where("redo_structure"), t.firm_years, t.control_years,
+                                              state.reply_log(), model)
+    s_calls = run_stage(state, structure, client_factory, STAGE_STRUCTURE, parallelism)
+    written = _format_and_store(state, plan.select("BVD_ID"), model)
+    return _run_report(plan.select("BVD_ID", F.lit(None).cast("bigint").alias("rank")), r_calls, s_calls,
+                       written, model)

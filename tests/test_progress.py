@@ -98,3 +98,13 @@ def test_incremental_run_resumes_and_repeats_no_calls(spark, scratch):
     assert [(r["BVD_ID"], r["calls"], r["panel_rows"]) for r in second.collect()] == [("C", 2, 1)]
     third = enrich_jobs.incremental_run(spark, folder, TinyModel, state, limit=5, parallelism=2)
     assert third.count() == 0
+
+    # A refresh forces a finished company through the requested stages again.
+    t = dt.datetime(2026, 2, 1)
+    spark.createDataFrame([(1, "B", None, " JSON", t), (2, "B", None, "format", t), (3, "Q", None, "json", t)],
+                          REFRESH_REQUESTS).write.parquet(f"{folder}/refresh_requests.parquet")
+    redo = enrich_jobs.refresh_run(spark, folder, TinyModel, state, parallelism=2).collect()
+    assert [(r["BVD_ID"], r["calls"], r["panel_rows"]) for r in redo] == [("B", 1, 1)]
+    state_tables = enrich_jobs.RunState(spark, folder, state)
+    stored = state_tables.reply_log().where(F.col("file_name") == "B_gpt-5_json.json").count()
+    assert stored == 2
