@@ -10,6 +10,7 @@ from stakegrid.plans.store import append_replies, read_panels, read_replies, wri
 from stakegrid.schemas import OWNERSHIP_NAMES, PANEL_COLUMNS, PANEL_FILES, STORED_REPLY
 from stakegrid.sources import csv_files, stata
 
+# Deliberately awkward text, made up for the test.
 ODD_TEXT = ["plain", "with, comma", 'with "quotes"', "line\nbreak", " lead and trail ", "", None,
             "Café Ünïcode", "IN*123", "cr\rlf"]
 

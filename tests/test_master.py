@@ -9,6 +9,7 @@ from stakegrid.schemas import CONTROL_YEARS, FIRM_YEARS
 
 
 def registers(spark):
+    # Register rows made up for the test, with blank IDs and a null year.
     firms = spark.createDataFrame([
         (1, "A", "", None, 2000, "Acme", "ACME", "t", "s", "listed"),
         (2, "", "", None, 2000, "Blank Co", "", "t", "s", "unlisted"),

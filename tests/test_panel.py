@@ -77,6 +77,7 @@ def test_scalar_rules(spark):
 
 
 def test_format_panel_end_to_end(spark):
+    # Companies, owners and replies are made up for the test.
     table = [{"year": 1997, "company_name": "Acme", "company_international_name": "ACME",
               "establishment_year": 1998, "parent_company_name_orbis": ["Parent A", "Parent B"],
               "parent_company_country": "India", "JV": "1", "GUO": ["Parent A", "Parent B"],

@@ -8,6 +8,7 @@ from stakegrid.operators import replies
 from stakegrid.operators.panel import owner_slots
 from stakegrid.schemas import RESPONSE_LOG
 
+# Replies, company names and sources below are made up for the test.
 TABLE = [
     {"year": 1995, "company_name": "Acme", "company_international_name": "ACME",
      "establishment_year": "1990.0", "parent_company_name_orbis": ["P1", "P2"],
