@@ -32,6 +32,11 @@ def blank_strings_to_null(df: DataFrame, columns: Iterable[str] | None = None) -
     return df.withColumns({c: blank_to_null(F.col(c)) for c in cols}) if cols else df
 
 
+def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep the listed columns that exist, in the listed order, under their new names."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items() if src in df.columns])
+
+
 def tokens_to_null(c: Column, tokens: Iterable[str]) -> Column:
     """Whole-cell, case-sensitive match against ``tokens`` becomes null."""
     return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)

@@ -11,39 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakegrid.functions.cleaning import blank_strings_to_null, ownership_span_label
+from stakegrid.functions.cleaning import blank_strings_to_null, ownership_span_label, select_rename
 from stakegrid.functions.ordering import with_position
 from stakegrid.schemas import MASTER_COLUMNS
 
 
+# Register columns kept for the master, with their canonical names.
+FIRM_COLUMNS = {
+    "src_row": "firm_src_row", "bvd_id_number": "BVD_ID", "year": "year", "CompanyName": "company_name",
+    "name_internat": "company_international_name", "type_of_entity": "type_of_entity",
+    "listed_delisted_unlisted": "category_public",
+}
+CONTROL_COLUMNS = {
+    "src_row": "control_src_row", "bvd_id_number": "BVD_ID", "controlling_bvd_id": "parent_BVD_ID",
+    "year_of_control": "year", "Orbis_controlling_name": "parent_company_name_orbis",
+    "controlling_firm_name": "parent_company_name", "start_year": "parent_company_start_year_ownership",
+    "end_year": "parent_company_end_year_ownership",
+}
+
+
 def firms(firm_years: DataFrame) -> DataFrame:
     """Firm rows with empty strings as null, under the master's column names."""
-    clean = blank_strings_to_null(firm_years)
-    return clean.select(
-        F.col("src_row").alias("firm_src_row"),
-        F.col("bvd_id_number").alias("BVD_ID"),
-        "year",
-        F.col("CompanyName").alias("company_name"),
-        F.col("name_internat").alias("company_international_name"),
-        "type_of_entity",
-        F.col("listed_delisted_unlisted").alias("category_public"),
-    )
+    return select_rename(blank_strings_to_null(firm_years), FIRM_COLUMNS)
 
 
 def controllers(control_years: DataFrame) -> DataFrame:
     """Control rows that name a controller, empty strings as null, renamed."""
     named = control_years.where(F.col("Orbis_controlling_name") != F.lit(""))
-    clean = blank_strings_to_null(named)
-    return clean.select(
-        F.col("src_row").alias("control_src_row"),
-        F.col("bvd_id_number").alias("BVD_ID"),
-        F.col("controlling_bvd_id").alias("parent_BVD_ID"),
-        F.col("year_of_control").alias("year"),
-        F.col("Orbis_controlling_name").alias("parent_company_name_orbis"),
-        F.col("controlling_firm_name").alias("parent_company_name"),
-        F.col("start_year").alias("parent_company_start_year_ownership"),
-        F.col("end_year").alias("parent_company_end_year_ownership"),
-    )
+    return select_rename(blank_strings_to_null(named), CONTROL_COLUMNS)
 
 
 def build_master(firm_years: DataFrame, control_years: DataFrame) -> DataFrame:
