@@ -90,3 +90,12 @@ def append_replies(replies: DataFrame, path: str) -> None:
 
 def read_replies(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_REPLY).parquet(path)
+
+
+def compact_panels(spark: SparkSession, source: str, target: str) -> str:
+    """Write the current panels of ``source`` as a single generation of a new store at ``target``.
+
+    Superseded generations stay behind in ``source``; readers switch to
+    ``target``, and the old folder can be dropped by whoever owns it.
+    """
+    return write_panels(read_panels(spark, source), target)

@@ -20,6 +20,7 @@ from stakegrid.operators.replies import (
 )
 from stakegrid.functions.plan import where_not_null
 from stakegrid.schemas import PANEL_COLUMNS, PANEL_SCHEMA, STAGE_STRUCTURE
+from stakegrid.plans.store import write_panels
 from stakegrid.session import path_exists
 
 PANEL_OUTPUT = [*PANEL_COLUMNS, "model", "row_pos", "owner_pos"]
@@ -126,3 +127,8 @@ def start_failure_alerts(replies: DataFrame, output: str, checkpoint: str, **tri
     alerts = where_not_null(judged, "reason").unionByName(bad_names)
     return (alerts.writeStream.format("parquet").outputMode("append").option("path", output)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def compact_live_panel(spark: SparkSession, store: str, target: str) -> str:
+    """Store the current live panel as a panel store at ``target`` (superseded rows left behind)."""
+    return write_panels(read_live_panel(spark, store), target)

@@ -6,7 +6,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from stakegrid.plans.store import append_replies, read_panels, read_replies, write_panels
+from stakegrid.plans.store import append_replies, compact_panels, read_panels, read_replies, write_panels
 from stakegrid.schemas import OWNERSHIP_NAMES, PANEL_COLUMNS, PANEL_FILES, STORED_REPLY
 from stakegrid.sources import csv_files, stata
 
@@ -83,3 +83,6 @@ def test_panel_store_replaces_only_written_companies(spark, scratch):
     write_panels(spark.createDataFrame(rows("A*1", 1, "new"), schema), path)
     got = sorted((r["BVD_ID"], r["sources"]) for r in read_panels(spark, path).collect())
     assert got == [("A*1", "new"), ("B", "old"), ("B", "old"), ("B", "old")]
+    compact_panels(spark, path, f"{scratch}/compacted")
+    assert sorted((r["BVD_ID"], r["sources"]) for r in read_panels(spark, f"{scratch}/compacted").collect()) == got
+    assert spark.read.parquet(f"{scratch}/compacted/rows").select("gen").distinct().count() == 1
