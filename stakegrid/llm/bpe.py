@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stakegrid.llm.text import map_batches
 
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 CACHE_WORD_CHARS = 200
 
 # Two numbers share one integer: ids of a pair, or a rank and a position.

@@ -19,6 +19,17 @@ def split_words(text: str) -> list[str]:
     return [word for word in text.split(" ") if word]
 
 
+SLICE_BYTES = 16 << 20
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about 16 MB at most, or single rows, to bound a task's memory."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]],
                 schema: str) -> DataFrame:
     """Apply a function to every record batch of ``df``.
@@ -33,11 +44,10 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], di
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = start()
-        for batch in batches:
-            if batch.num_rows:
-                columns = convert(batch)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[field.name], field.type) for field in arrow_schema],
-                    schema=arrow_schema)
+        for batch in slices(batches):
+            columns = convert(batch)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(columns[field.name], field.type) for field in arrow_schema],
+                schema=arrow_schema)
 
     return df.mapInArrow(run, schema)

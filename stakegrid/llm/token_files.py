@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakegrid.llm.bpe import LibraryCodec, share_codec
-from stakegrid.llm.text import map_batches
+from stakegrid.llm.text import map_batches, slices
 
 # Values per word and bits per value, by selector; selector 0 is the escape.
 COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     def encode(batches):
         encode_batch = codec().encode_batch
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in slices(batches):
             ids, ends = encode_batch(batch["text"])
             ids = np.insert(ids, ends, end_id)
             ends += np.arange(1, len(ends) + 1)
