@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakegrid.llm import (
-    bpe, hilbert_shards, html_text, mixing, permutation_index, quality_gam, quality_rules, secrets, token_files,
+    bpe, hilbert_shards, html_text, mixing, ngram_join, permutation_index, quality_gam, quality_rules,
+    secrets, token_files,
 )
 from stakegrid.session import work_dir
 
@@ -82,3 +83,8 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Fit how often each document should appear for the languages to reach their target weights."""
     docs = _table(spark, folder, "documents")
     return mixing.document_rates(docs, mixing.fit_mix(docs))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share 85 % of their four-word sequences."""
+    return ngram_join.similar_groups(_table(spark, folder, "documents"), words=4, percent=85)

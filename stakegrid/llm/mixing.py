@@ -13,11 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakegrid.llm.text import map_batches
+from stakegrid.llm.text import coded_words, map_batches
 from stakegrid.session import materialize
 
 LABELLED_ROWS = 5_000
@@ -29,13 +28,6 @@ PULL = 0.01
 CLOSE = 1e-4
 
 
-def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words of many texts, the word at each place, and where each text ends."""
-    runs = pc.split_pattern_regex(pc.fill_null(texts, ""), r"[ \t\n\v\f\r]+")
-    coded = runs.flatten().dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), runs.offsets.to_numpy()
-
-
 @dataclass
 class DomainClassifier:
     """Per known word and domain the log likelihood, and the log share of each domain."""
@@ -47,11 +39,10 @@ class DomainClassifier:
 
     def posteriors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of words and the domain probabilities of each whole text."""
-        words, at, offsets = _words(texts)
+        words, at, offsets = coded_words(texts)
         known = np.array([self.index.get(word, 0) for word in words], dtype=np.int64)
-        is_word = np.array([word != "" for word in words])
         add = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
-        counts = add(is_word[at]).astype(np.int64)
+        counts = np.diff(offsets)
         weights = self.weights[known]
         evidence = np.stack([add(column[at]) for column in weights.T], axis=1)
         evidence *= np.minimum(1, EVIDENCE_WORDS / np.maximum(counts, 1))[:, None]
@@ -74,11 +65,10 @@ def learn_domains(docs: DataFrame, domain: str, rows: int = LABELLED_ROWS) -> Do
     chosen = labelled.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).select("domain", "text").toArrow()
     labels = np.array(chosen["domain"].to_pylist(), dtype=object)
     domains = sorted(set(labels)) or [""]
-    words, at, offsets = _words(chosen["text"].combine_chunks()) if len(labels) else ([], np.zeros(0, int), np.zeros(1, int))
+    words, at, offsets = coded_words(pa.array(chosen["text"].to_pylist(), pa.string()))
     owner = np.repeat([domains.index(label) for label in labels], np.diff(offsets)).astype(np.int64)
     counts = np.bincount(at * len(domains) + owner, minlength=len(words) * len(domains)).reshape(-1, len(domains))
     top = sorted(range(len(words)), key=lambda i: (-counts[i].sum(), words[i]))[:VOCABULARY]
-    top = [i for i in top if words[i]]
     smooth = counts[top] + 0.5
     likelihood = np.log(smooth / smooth.sum(axis=0)) if top else np.zeros((0, len(domains)))
     likelihood -= likelihood.mean(axis=1, keepdims=True) if top else 0

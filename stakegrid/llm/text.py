@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -19,6 +21,20 @@ def split_words(text: str) -> list[str]:
     return [word for word in text.split(" ") if word]
 
 
+def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The words of many texts as codes: the distinct words, the code at each place, and the
+    places where the texts begin and end.  A null text has no words."""
+    texts = pc.fill_null(texts, "")
+    for space in "\t\n\v\f\r":
+        texts = pc.replace_substring(texts, space, " ")
+    runs = pc.split_pattern(texts, " ")
+    coded = runs.flatten().dictionary_encode()
+    words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    # Spaces side by side leave empty strings between them.
+    kept = codes != (words.index("") if "" in words else -1)
+    return words, codes[kept], np.concatenate([[0], np.cumsum(kept)])[runs.offsets.to_numpy()]
+
+
 SLICE_BYTES = 16 << 20
 
 
