@@ -90,25 +90,35 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(hubs), "x", "m")
 
 
-def business_groups(control_years: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of each year's control links, named by the smallest member ID.
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and combined hash of an edge set, to notice a change without a join."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("year", "a", "b"))).first())
 
-    Alternates the large-star and small-star steps until the edge set stops
-    changing; each component then is a star around its smallest ID.  Rounds
-    grow with the logarithm of the component size in practice.
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Connected components of undirected edges (year, a, b) as stars around their smallest nodes.
+
+    Returns (year, a, b) where ``a`` is the smallest node of the component of ``b``.
+    Alternates the large-star and small-star steps until the edge set stops changing.
+    Rounds grow with the logarithm of the component size in practice.
     """
+    edges = materialize(_canonical(edges, "a", "b"), "stars")
+    before = _fingerprint(edges)
+    while before[0]:
+        edges = materialize(_small_star(_large_star(edges)), "stars")
+        after = _fingerprint(edges)
+        if after == before:
+            break
+        before = after
+    return edges
+
+
+def business_groups(control_years: DataFrame) -> DataFrame:
+    """Connected components of each year's control links, named by the smallest member ID."""
     e = materialize(_edges(control_years), "links")
     nodes = (e.select("year", F.col("src").alias("node"))
              .unionByName(e.select("year", F.col("dst").alias("node"))).distinct())
-    edges = materialize(_canonical(e, "src", "dst"), "stars")
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(edges)), "stars")
-        keys = ["year", "a", "b"]
-        if nxt.join(edges, keys, "left_anti").isEmpty() and edges.join(nxt, keys, "left_anti").isEmpty():
-            break
-        edges = nxt
-    else:
-        raise RuntimeError(f"business groups not settled after {max_rounds} rounds")
+    edges = component_stars(e.select("year", F.col("src").alias("a"), F.col("dst").alias("b")))
     # Every node is now a leaf of the star centred on its component's smallest ID.
     centre = edges.select("year", F.col("b").alias("node"), F.col("a").alias("group_id"))
     labels = nodes.join(centre, ["year", "node"], "left").withColumn(
