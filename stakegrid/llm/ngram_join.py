@@ -36,7 +36,9 @@ from stakegrid.session import materialize
 FACTOR = 0x9E3779B97F4A7C15
 COUNTER_BITS = 20
 COUNTER_PIECES = 64
-GROUPS = 32
+# A count vector has a power of two of groups, with about this many n-grams or fewer in each.
+GROUP_SHINGLES = 16
+LEAST_LEVEL = 5
 LEAF = 64
 BLOCK_NODES = 4_096
 BLOCK_SHINGLES = 2_000_000
@@ -161,8 +163,20 @@ def spanning_links(points: np.ndarray, sizes: np.ndarray, percent: int,
     return links
 
 
-def _count_points(sets: list[np.ndarray]) -> np.ndarray:
-    return np.stack([np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for own in sets])
+def _level(size: int) -> int:
+    """The resolution of a set of ``size`` n-grams: its count vector has 2 ** level groups."""
+    return max(LEAST_LEVEL, (size // GROUP_SHINGLES).bit_length())
+
+
+def _count_point(own: np.ndarray, level: int) -> np.ndarray:
+    groups = 1 << level
+    return np.bincount((own % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.int32)
+
+
+def _same_groups(points: list[np.ndarray]) -> np.ndarray:
+    """Count vectors of several resolutions at the lowest of them; groups are folded together."""
+    groups = min(map(len, points))
+    return np.stack([point.reshape(-1, groups).sum(axis=0) for point in points])
 
 
 def _with_cells(rows: DataFrame, blocks: Column) -> DataFrame:
@@ -224,7 +238,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     def start():
         def convert(batch):
-            sizes, keys, points, firsts = [], [], [], []
+            sizes, keys, levels_of, points, firsts = [], [], [], [], []
             for own in shingle_sets(batch["text"], words):
                 size = len(own)
                 level = levels.value[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
@@ -232,26 +246,30 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 first = size - (percent * size + 99) // 100 + 1 if size else 0
                 sizes.append(size)
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if size else None)
-                points.append(_count_points([own])[0].astype(np.int32))
+                # Of two sets that link, the smaller one also stands at the larger one's level.
+                levels_of.append(sorted({_level(size), _level(size * 100 // percent)}))
+                points.append(_count_point(own, levels_of[-1][-1]))
                 firsts.append(own[np.argsort(level, kind="stable")[:first]].view(np.int64))
-            return {"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "point": points, "firsts": firsts}
+            return {"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys,
+                    "levels": levels_of, "point": points, "firsts": firsts}
         return convert
 
     described = materialize(map_batches(
         docs.select("doc_id", "text"), start,
-        "doc_id long, n_shingles long, set_key binary, point array<int>, firsts array<long>"), "shingle-sets")
+        "doc_id long, n_shingles long, set_key binary, levels array<int>, point array<int>, firsts array<long>"), "shingle-sets")
     nodes = materialize(
         described.where("set_key is not null and doc_id is not null").groupBy("set_key")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("point").alias("point"),
-             F.first("firsts").alias("firsts")), "shingle-nodes")
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("levels").alias("levels"),
+             F.first("point").alias("point"), F.first("firsts").alias("firsts")), "shingle-nodes")
 
     shared = (nodes.select("id", F.explode("firsts").alias("key"))
               .withColumn("_rows", F.count("*").over(Window.partitionBy("key"))).where("_rows > 1"))
     meeting = _with_cells(shared, F.ceil(F.col("_rows") / BLOCK_NODES)).drop("_rows")
-    meeting = meeting.join(nodes.select("id", "n", "point"), "id")
+    meeting = (meeting.join(nodes.select("id", "n", "point", F.explode("levels").alias("level")), "id")
+               .withColumn("key", F.xxhash64("key", "level")).drop("level"))
 
     def may_link(table: pa.Table) -> list[tuple[int, int]]:
-        points = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+        points = _same_groups([point.values.to_numpy() for point in table["point"]])
         sizes = table["n"].to_numpy()
         if len(sizes) == 2:
             enough = (100 + percent) * np.minimum(*points).sum() >= percent * sizes.sum()
@@ -273,7 +291,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             ends = np.cumsum([len(sets[j]) for j in others])
             return np.diff(np.concatenate([[0], np.cumsum(sets[i][at] == joined)[ends - 1]]))
 
-        return spanning_links(_count_points(sets), np.array([len(own) for own in sets]), percent, overlap)
+        sizes = np.array([len(own) for own in sets])
+        level = _level(int(np.median(sizes)))
+        return spanning_links(np.stack([_count_point(own, level) for own in sets]), sizes, percent, overlap)
 
     linked = _by_group(_with_cells(texts, F.col("_pieces")).drop("_pieces"), do_link)
     groups = nodes.select("set_key", "id").join(_stars(linked), "id", "left")
