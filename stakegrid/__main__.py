@@ -10,10 +10,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from stakegrid.plans import matching_jobs, panel_jobs, progress_jobs, register_jobs, reply_jobs
+from stakegrid.plans import enrich_jobs, matching_jobs, panel_jobs, progress_jobs, register_jobs, reply_jobs
 from stakegrid.session import build_session
 
-MODULES = (reply_jobs, register_jobs, progress_jobs, panel_jobs, matching_jobs)
+MODULES = (reply_jobs, register_jobs, progress_jobs, panel_jobs, matching_jobs, enrich_jobs)
 
 
 def find_job(name: str):

@@ -53,3 +53,15 @@ def cell_to_long(v: Column) -> Column:
             .when(kind.rlike(_NUMERIC_TYPE), whole_number(F.try_variant_get(v, "$", "double")))
             .when(kind == F.lit("STRING"),
                   text_to_whole_number(F.try_variant_get(v, "$", "string"))))
+
+
+def parse_json(text: str) -> Column:
+    """The value of a text that is one JSON document and nothing else; null for any other text.
+
+    Spark's parser ignores what follows the first value.  Inside brackets and inside an
+    object, anything that follows makes at least one of the two invalid or adds an element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"t":'), F.col(text), F.lit("}")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone & named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))

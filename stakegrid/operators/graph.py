@@ -23,7 +23,7 @@ def _edges(control_years: DataFrame) -> DataFrame:
             .distinct())
 
 
-def reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """All (year, src, node, depth): nodes reachable from ``src`` along that year's edges,
     with the fewest edges needed.  Breadth-first, so the first arrival is the shortest."""
     edges = materialize(edges, "edges")
@@ -31,7 +31,7 @@ def reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     reach = edges.select("year", "src", F.col("dst").alias("node"), F.lit(1).cast("bigint").alias("depth"))
     reach = materialize(reach, "reach")
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         grown = (frontier.join(step, ["year", "node"])
                  .select("year", "src", F.col("next").alias("node"), (F.col("depth") + 1).alias("depth"))
                  .distinct()
@@ -42,7 +42,6 @@ def reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         # Every round's frontier is stored, so the union of them stays a cheap scan.
         reach = reach.unionByName(grown)
         frontier = grown
-    raise RuntimeError(f"control chains deeper than {max_rounds} rounds")
 
 
 def ultimate_owner_chains(control_years: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakegrid.functions.cells import cell_to_long
+from stakegrid.functions.cells import cell_to_long, parse_json
 from stakegrid.functions.plan import where_not_null
 from stakegrid.operators.progress import PANEL_NAME_PATTERN, company_ids
 from stakegrid.operators.replies import (
@@ -82,7 +82,7 @@ def reply_sources(cells: DataFrame) -> DataFrame:
 def retry_report(response_log: DataFrame) -> DataFrame:
     """Reply files saved two or more times: attempts, first and last save, attempts without text."""
     parsed = parse_file_names(response_log).withColumn(
-        "_empty", first_text(F.try_parse_json("body"))["text"].isNull())
+        "_empty", first_text(parse_json("body"))["text"].isNull())
     grouped = (parsed.groupBy("BVD_ID", "model", "stage")
                .agg(F.count(F.lit(1)).alias("attempts"), F.min("saved_at").alias("first_saved"),
                     F.max("saved_at").alias("last_saved"),

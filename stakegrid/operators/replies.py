@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakegrid.functions.cells import cell_json_text, cell_to_array, cell_to_long
+from stakegrid.functions.cells import cell_json_text, cell_to_array, cell_to_long, parse_json
 from stakegrid.schemas import INTEGER_CELLS, OWNER_CELLS, REPLY_COLUMNS, STAGE_STRUCTURE
 
 # {company ID}_{model}_{stage}.json; ID and model hold no underscore.
@@ -36,7 +36,7 @@ def envelope_ok(v: Column) -> Column:
 
 def response_scan(log: DataFrame) -> DataFrame:
     """Typed envelope rows of every parsed log row."""
-    parsed = parse_file_names(log).withColumn("_v", F.try_parse_json("body"))
+    parsed = parse_file_names(log).withColumn("_v", parse_json("body"))
     v = F.col("_v")
     ok = envelope_ok(v)
 
@@ -99,7 +99,7 @@ def slot_text(v: Column) -> Column:
 
 def with_texts(replies: DataFrame) -> DataFrame:
     """Add ``item_pos``, ``first_text`` and ``slot_text`` from the ``body`` column."""
-    parsed = replies.withColumn("_v", F.try_parse_json("body"))
+    parsed = replies.withColumn("_v", parse_json("body"))
     return (parsed.withColumns({"_first": first_text(F.col("_v")),
                                 "slot_text": slot_text(F.col("_v")),
                                 "envelope_ok": F.coalesce(envelope_ok(F.col("_v")), F.lit(False))})
@@ -120,7 +120,7 @@ def with_reply_table(df: DataFrame, text_col: str = "text") -> DataFrame:
     Each step is its own projection, so the text is parsed once per row
     rather than once per use inside the lambdas below.
     """
-    parsed = df.withColumn("_t", F.try_parse_json(text_col))
+    parsed = df.withColumn("_t", parse_json(text_col))
     shaped = parsed.withColumns({
         "_list": F.try_variant_get("_t", "$", "array<variant>"),
         "_map": F.try_variant_get("_t", "$", "map<string,variant>"),

@@ -9,6 +9,7 @@ resumes where it stopped and a finished run makes no further calls.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from stakegrid.schemas import DEFAULT_MODEL, PANEL_COLUMNS, STAGE_RESEARCH, STAG
 from stakegrid.session import materialize, path_exists, work_dir
 from stakegrid.sources.tables import Tables
 
+# Calls between two saves of the replies.
+WAVE_CALLS = 1_000
+
 
 def research_prompts(spark: SparkSession, folder: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Research requests of the pending companies without a stored research reply."""
@@ -74,16 +78,25 @@ class RunState:
 
 
 def run_stage(state: RunState, requests: DataFrame, client_factory: Callable, stage: str,
-              parallelism: int | None = None) -> DataFrame:
-    """Call the model for ``requests`` and store the replies; returns this call round's attempts."""
+              parallelism: int | None = None, wave_calls: int = WAVE_CALLS) -> DataFrame:
+    """Call the model for ``requests`` and store the replies; returns this call round's attempts.
+
+    The calls are made in waves of about ``wave_calls``.  Each wave is stored before the next
+    begins, so a run that stops loses the replies of one wave at most.
+    """
+    requests = materialize(requests, f"requests-{stage}")
+    waves = max(1, math.ceil(requests.count() / wave_calls))
     round_dir = work_dir(state.spark, f"calls-{stage}")
-    enrich.call_model(requests, client_factory, stage, parallelism).write.parquet(round_dir)
-    attempts = state.spark.read.parquet(round_dir)
-    good = (attempts.where(F.col("error").isNull())
-            .withColumn("log_id", F.xxhash64("BVD_ID", "model", "stage", "saved_at", "response")))
-    append_replies(good, state.replies_path)
-    attempts.write.mode("append").parquet(state.calls_path)
-    return attempts
+    for wave in range(waves):
+        own = requests.where(F.pmod(F.xxhash64("BVD_ID"), F.lit(waves)) == wave)
+        wave_dir = f"{round_dir}/wave={wave}"
+        enrich.call_model(own, client_factory, stage, parallelism).write.parquet(wave_dir)
+        attempts = state.spark.read.parquet(wave_dir)
+        good = (attempts.where(F.col("error").isNull())
+                .withColumn("log_id", F.xxhash64("BVD_ID", "model", "stage", "saved_at", "response")))
+        append_replies(good, state.replies_path)
+        attempts.write.mode("append").parquet(state.calls_path)
+    return state.spark.read.parquet(round_dir).drop("wave")
 
 
 def research_enrich(spark: SparkSession, folder: str, client_factory: Callable,

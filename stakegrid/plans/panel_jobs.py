@@ -25,12 +25,17 @@ def panel_union(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.panel_union(files, "file_name").select(*PANEL_COLUMNS, "file_name", "line")
 
 
-def consolidated_rows(spark: SparkSession, folder: str, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Typed rows of the current panel files of ``model`` (lazy)."""
+def model_panel_files(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """The current panel files of ``model``."""
     suffix = f"_{model}_panel.csv"
     name = F.col("file_name")
-    files = current_panel_files(Tables(spark, folder).panel_files,
-                                name.endswith(suffix) & (F.length(name) > len(suffix)))
+    return current_panel_files(Tables(spark, folder).panel_files,
+                               name.endswith(suffix) & (F.length(name) > len(suffix)))
+
+
+def consolidated_rows(spark: SparkSession, folder: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Typed rows of the current panel files of ``model`` (lazy)."""
+    files = model_panel_files(spark, folder, model)
     return csv_files.typed_panel_rows(files, "file_id").select(*CONSOLIDATED_SCHEMA_COLUMNS)
 
 
@@ -47,7 +52,9 @@ def consolidate_panels(spark: SparkSession, folder: str, model: str = DEFAULT_MO
     csv_files.write_csv(rows.select(*PANEL_COLUMNS), f"{out}/csv")
     manifest = stata.export_stata(rows, f"{out}/stata", list(PANEL_COLUMNS), ["file_id", "line"])
     manifest.write.mode("overwrite").parquet(f"{out}/stata_manifest")
-    (rows.agg(F.countDistinct("file_id").alias("files_merged"), F.count(F.lit(1)).alias("rows_merged"))
+    # Files that hold only a header are merged too, though they have no rows.
+    files = model_panel_files(spark, folder, model).agg(F.count("*").alias("files_merged"))
+    (files.crossJoin(rows.agg(F.count("*").alias("rows_merged")))
      .write.mode("overwrite").parquet(f"{out}/report"))
     return rows.select(*CONSOLIDATED_SCHEMA_COLUMNS)
 

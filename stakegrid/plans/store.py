@@ -85,7 +85,8 @@ def append_replies(replies: DataFrame, path: str) -> None:
         existing = spark.read.schema(STORED_REPLY).parquet(path).select("log_id")
         # Materialise the new rows first: the append must not read the folder it writes to.
         new = materialize(incoming.join(existing, "log_id", "left_anti"), "new-replies")
-    new.repartition("stage", "model").write.mode("append").partitionBy("stage", "model").parquet(path)
+    # Rebalancing gathers each stage and model in few files and still splits the large ones.
+    new.hint("rebalance", "stage", "model").write.mode("append").partitionBy("stage", "model").parquet(path)
 
 
 def read_replies(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,6 +43,7 @@ _RECORD_SCHEMA = T.StructType([
 
 def _split_records(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Split each CSV text into data records; blank lines are skipped."""
+    csv.field_size_limit(sys.maxsize)  # the module refuses fields over 131,072 characters otherwise
     for batch in batches:
         keys, lines, headers, fields = [], [], [], []
         for k, body in zip(batch[key], batch["body"]):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stakegrid.functions.cells import parse_json
 from stakegrid.operators.costs import cost_nano
 from stakegrid.operators.panel import format_replies
 from stakegrid.operators.quality import REJECT_COLUMNS, with_failure_reason
@@ -92,7 +93,7 @@ def start_cost_stream(replies: DataFrame, model_rates: DataFrame, output: str, c
     rows still update their hour.  State holds one row per model and hour.
     Each batch rewrites the complete result, so a replayed batch changes nothing.
     """
-    parsed = parse_file_names(replies).withColumn("_v", F.try_parse_json("body"))
+    parsed = parse_file_names(replies).withColumn("_v", parse_json("body"))
     ok = F.coalesce(envelope_ok(F.col("_v")), F.lit(False))
     tokens = {c: F.when(ok, F.try_variant_get("_v", f"$.response.usage.{c}", "bigint"))
               for c in ("input_tokens", "cached_tokens", "output_tokens")}

@@ -86,3 +86,9 @@ def test_panel_store_replaces_only_written_companies(spark, scratch):
     compact_panels(spark, path, f"{scratch}/compacted")
     assert sorted((r["BVD_ID"], r["sources"]) for r in read_panels(spark, f"{scratch}/compacted").collect()) == got
     assert spark.read.parquet(f"{scratch}/compacted/rows").select("gen").distinct().count() == 1
+
+
+def test_a_very_long_field_is_read(spark):
+    long = "s" * 200_000
+    files = spark.createDataFrame([(1, f"year,sources\n1999,{long}\n")], "file_id long, body string")
+    assert [row.sources for row in csv_files.typed_panel_rows(files, "file_id").collect()] == [long]

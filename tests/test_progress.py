@@ -108,3 +108,23 @@ def test_incremental_run_resumes_and_repeats_no_calls(spark, scratch):
     state_tables = enrich_jobs.RunState(spark, folder, state)
     stored = state_tables.reply_log().where(F.col("file_name") == "B_gpt-5_json.json").count()
     assert stored == 2
+
+
+def test_a_stopped_run_keeps_the_waves_it_stored(spark, scratch, monkeypatch):
+    ids = [f"C{i}" for i in range(12)]
+    requests = spark.createDataFrame([(i, "gpt-5", "made-up prompt") for i in ids],
+                                     "BVD_ID string, model string, prompt string")
+    state = enrich_jobs.RunState(spark, scratch, f"{scratch}/state")
+    store, stored = enrich_jobs.append_replies, []
+
+    def stop_after_the_first(replies, path):
+        if stored:
+            raise InterruptedError("made-up stop for the test")
+        store(replies, path)
+        stored.extend(row.BVD_ID for row in replies.select("BVD_ID").collect())
+
+    monkeypatch.setattr(enrich_jobs, "append_replies", stop_after_the_first)
+    with pytest.raises(InterruptedError):
+        enrich_jobs.run_stage(state, requests, TinyModel, "websearch", 2, wave_calls=4)
+    kept = {row.BVD_ID for row in enrich_jobs.read_replies(spark, state.replies_path).collect()}
+    assert kept == set(stored) and 0 < len(kept) < len(ids)

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from stakegrid.functions import cells
 from stakegrid.operators import replies
 from stakegrid.operators.panel import owner_slots
 from stakegrid.schemas import RESPONSE_LOG
@@ -149,3 +150,10 @@ def test_owner_slot_count_law(spark):
     slots = owner_slots(cells)
     per_row = {r["row_pos"]: r["n"] for r in slots.groupBy("row_pos").agg(F.count("*").alias("n")).collect()}
     assert per_row == {0: 2, 1: 1}
+
+
+def test_text_after_a_json_value_is_rejected(spark):
+    texts = ['{"a": 1}', '[1, 2]', ' "x" ', '{"a": 1} Note: made up', '[1], [2]', '1] [2', '{"a": 1}}', "", "nope", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    valid = rows.where(cells.parse_json("t").isNotNull()).select("i").collect()
+    assert sorted(row.i for row in valid) == [0, 1, 2]
