@@ -28,6 +28,7 @@ from stakegrid.llm.text import map_batches
 
 CACHE_WORDS = 500_000
 CACHE_WORD_CHARS = 200
+PART_BYTES = 8 << 20
 
 # Two numbers share one integer: ids of a pair, or a rank and a position.
 SHIFT = 40
@@ -90,10 +91,18 @@ class BpeCodec:
         return self.encode_batch(pa.array([text], pa.string()))[0].tolist()
 
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of many whole texts in a row, and where each text ends; null is empty.
+        """The token ids of many whole texts in a row, and where each text ends; null is empty."""
+        rows = max(1, len(texts) * PART_BYTES // max(texts.nbytes, PART_BYTES))
+        parts = [self._encode_part(texts.slice(first, rows)) for first in range(0, len(texts), rows)]
+        shifts = np.cumsum([0, *(len(ids) for ids, _ in parts)])
+        return (np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)]),
+                np.concatenate([np.zeros(0, np.int64), *(ends + shift for (_, ends), shift in zip(parts, shifts))]))
+
+    def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a few megabytes of text.
 
         No rule joins characters across a space, so each distinct run of characters
-        between spaces is encoded once for all texts of the batch.
+        between spaces is encoded once for all texts of the part.
         """
         runs = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         coded = runs.flatten().dictionary_encode()

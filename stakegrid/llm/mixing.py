@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stakegrid.llm.text import coded_words, map_batches
 from stakegrid.session import materialize
 
-LABELLED_ROWS = 5_000
+LABELLED_ROWS = 2_000
 VOCABULARY = 20_000
 # A text counts as this many words of evidence, so that long ones stay soft members.
 EVIDENCE_WORDS = 10
@@ -148,10 +148,10 @@ def fit_mix(docs: DataFrame, domain: str = "lang", weights: dict[str, float] | N
     for _ in range(STEPS):
         # Misses relative to the domain's present size, so that small domains move as fast.
         miss = (mix.reached - mix.targets) / np.maximum(present, 1)
-        if np.abs(mix.reached - mix.targets).sum() <= CLOSE * mix.targets.sum():
-            break
         mix.gradients.append(0.9 * miss)
-        mix.reached = expected()
+        before, mix.reached = mix.reached, expected()
+        if np.abs(mix.reached - before).sum() <= CLOSE * mix.targets.sum():
+            break
     return mix
 
 
