@@ -20,8 +20,9 @@ from stakegrid.operators.panel import format_replies
 from stakegrid.operators.progress import first_pending, pending_companies
 from stakegrid.operators.progress import refresh_companies as refresh_companies_plan
 from stakegrid.operators.replies import latest_bodies, parse_tables, reply_cells
+from stakegrid.operators.retries import call_retry_plan
 from stakegrid.plans.store import append_replies, read_panels, read_replies, write_panels
-from stakegrid.schemas import DEFAULT_MODEL, PANEL_COLUMNS, STAGE_RESEARCH, STAGE_STRUCTURE
+from stakegrid.schemas import CALL_LOG, DEFAULT_MODEL, PANEL_COLUMNS, STAGE_RESEARCH, STAGE_STRUCTURE
 from stakegrid.session import materialize, path_exists, work_dir
 from stakegrid.sources.tables import Tables
 
@@ -126,7 +127,7 @@ def incremental_run(spark: SparkSession, folder: str, client_factory: Callable,
     """Enrich and format the next ``limit`` unfinished companies, resumably.
 
     Picks the first ``limit`` pending companies in ID order, calls research
-    and structuring only where no reply is stored, formats the newest
+    and structuring only where no usable reply is stored, formats the newest
     structured replies of the chosen companies and stores their panels.
     Returns one row per chosen company: the calls made and the panel rows written.
     """
@@ -135,14 +136,22 @@ def incremental_run(spark: SparkSession, folder: str, client_factory: Callable,
     pending = pending_companies(t.firm_years, state.reply_log(), state.panel_files(), model)
     chosen = materialize(first_pending(pending, limit), "chosen")
 
-    need_research = chosen.where(~F.col("has_research")).select("BVD_ID")
-    research = enrich.research_requests(t.firm_years, state.reply_log(), state.panel_files(), model) \
-        .join(need_research, "BVD_ID", "left_semi")
+    # A rejected reply counts as saved, so its stage has to be asked for again.
+    no_calls = spark.createDataFrame([], CALL_LOG)
+    again = materialize(call_retry_plan(t.firm_years, state.reply_log(), state.panel_files(), no_calls)
+                        .where(F.col("model") == F.lit(model)).join(chosen.select("BVD_ID"), "BVD_ID", "left_semi"),
+                        "retries")
+    need_research = (chosen.where(~F.col("has_research")).select("BVD_ID")
+                     .union(again.where(F.col("stage") == STAGE_RESEARCH).select("BVD_ID")).distinct())
+    research = enrich.research_requests_for(need_research, t.firm_years, model)
     r_calls = run_stage(state, research, client_factory, STAGE_RESEARCH, parallelism)
 
     structure = enrich.structure_requests(t.firm_years, t.control_years, state.reply_log(),
                                           state.panel_files(), model) \
         .join(chosen.select("BVD_ID"), "BVD_ID", "left_semi")
+    structure = structure.unionByName(enrich.structure_requests_for(
+        again.where(F.col("stage") == STAGE_STRUCTURE).select("BVD_ID"), t.firm_years, t.control_years,
+        state.reply_log(), model)).dropDuplicates(["BVD_ID"])
     s_calls = run_stage(state, structure, client_factory, STAGE_STRUCTURE, parallelism)
 
     written = _format_and_store(state, chosen.select("BVD_ID"), model)

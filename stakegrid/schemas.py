@@ -71,6 +71,20 @@ MODEL_RATES = T.StructType([
     T.StructField("output_rate", T.LongType()),
 ])
 
+CALL_LOG = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("bvd_id", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("stage", T.StringType()),
+    T.StructField("called_at", T.TimestampType()),
+    T.StructField("prompt_hash", T.StringType()),
+    T.StructField("company_name", T.StringType()),
+    T.StructField("company_international_name", T.StringType()),
+    T.StructField("research_log_id", T.LongType()),
+    T.StructField("log_id", T.LongType()),
+    T.StructField("error", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "firm_years": FIRM_YEARS,
     "control_years": CONTROL_YEARS,
@@ -79,6 +93,7 @@ TABLE_SCHEMAS = {
     "panel_files": PANEL_FILES,
     "refresh_requests": REFRESH_REQUESTS,
     "model_rates": MODEL_RATES,
+    "call_log": CALL_LOG,
 }
 
 # The model used when a request or a run names none.

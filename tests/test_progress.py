@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from stakegrid.operators import costs, progress
 from stakegrid.plans import enrich_jobs
+from stakegrid.plans import progress_jobs
+from stakegrid.schemas import CALL_LOG, CONTROL_YEARS, OWNERSHIP_NAMES
 from stakegrid.schemas import FIRM_YEARS, MODEL_RATES, PANEL_FILES, REFRESH_REQUESTS, RESPONSE_LOG
 
 
@@ -128,3 +130,23 @@ def test_a_stopped_run_keeps_the_waves_it_stored(spark, scratch, monkeypatch):
         enrich_jobs.run_stage(state, requests, TinyModel, "websearch", 2, wave_calls=4)
     kept = {row.BVD_ID for row in enrich_jobs.read_replies(spark, state.replies_path).collect()}
     assert kept == set(stored) and 0 < len(kept) < len(ids)
+
+
+def test_rejected_reply_is_called_again(spark, scratch):
+    """The stored structured reply of A is made-up text without a table."""
+    folder, at = f"{scratch}/tables", dt.datetime(2026, 3, 1)
+    body = lambda text: json.dumps({"response": {"status": "completed", "output": [
+        {"type": "message", "content": [{"type": "output_text", "text": text}]}]}})
+    log = [(1, "A_gpt-5_websearch.json", at, body("notes")), (2, "A_gpt-5_json.json", at, body("no table"))]
+    empty = {"control_years": CONTROL_YEARS, "ownership_names": OWNERSHIP_NAMES, "panel_files": PANEL_FILES}
+    firms(spark, ["A", "B"]).write.parquet(f"{folder}/firm_years.parquet")
+    spark.createDataFrame(log, RESPONSE_LOG).write.parquet(f"{folder}/response_log.parquet")
+    for name, schema in empty.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    call = lambda i, error: (i, "B", "gpt-5", "websearch", at, "h", "b", "b", None, None, error)
+    spark.createDataFrame([call(1, "made-up timeout"), call(2, None)], CALL_LOG).write.parquet(f"{folder}/call_log.parquet")
+    plan = sorted(progress_jobs.call_retry_plan(spark, folder).collect())
+    assert [tuple(row) for row in plan] == [("A", "gpt-5", "json", "bad_table", at, 1),
+                                            ("B", "gpt-5", "websearch", "not_saved", at, 2)]
+    done = enrich_jobs.incremental_run(spark, folder, TinyModel, f"{scratch}/state", limit=1, parallelism=2).collect()
+    assert [(row.BVD_ID, row.calls, row.panel_rows) for row in done] == [("A", 1, 1)]
