@@ -28,7 +28,7 @@ from stakegrid.llm.text import map_batches
 
 CACHE_WORDS = 500_000
 CACHE_WORD_CHARS = 200
-PART_BYTES = 8 << 20
+PART_BYTES = 16 << 20
 
 # Two numbers share one integer: ids of a pair, or a rank and a position.
 SHIFT = 40
