@@ -28,6 +28,7 @@ from stakegrid.schemas import (
     DEFAULT_MODEL, PANEL_FIRST_YEAR, PANEL_LAST_YEAR, REPLY_COLUMNS, RESEARCH_FIELDS,
     STAGE_RESEARCH, STAGE_STRUCTURE,
 )
+from stakegrid.session import materialize
 
 
 class ModelClient(Protocol):
@@ -61,8 +62,13 @@ def research_prompt(company_name: F.Column, international_name: F.Column) -> F.C
         "Research the ownership history of the company registered as \"%s\" "
         "(international name \"%s\") for every year from "
         f"{PANEL_FIRST_YEAR} to {PANEL_LAST_YEAR}. For each year report: {fields}. "
-        "Name the parent company and the global ultimate owner with their countries, "
-        "say whether the company was a joint venture, and cite the web sources used."
+        "Give the company's names as they were in each year. "
+        "A parent company is a direct owner; where several firms own the company together, list every one. "
+        "The global ultimate owner (GUO) of a joint venture is the partner with the larger share; "
+        "if two partners hold half each, give both. JV is 1 for a joint venture and 0 otherwise. "
+        "Write ownership periods as years only, for example 1988-2004 or 2001-2015+, even where they begin "
+        f"before {PANEL_FIRST_YEAR} or end after {PANEL_LAST_YEAR}. "
+        "A firm's country is that of its headquarters. List the web addresses you relied on as sources."
     )
     return F.format_string(template, company_name, international_name)
 
@@ -73,7 +79,10 @@ def structure_prompt(research_text: F.Column, context: F.Column) -> F.Column:
     template = (
         "Turn the research below into one JSON table with one row per year from "
         f"{PANEL_FIRST_YEAR} to {PANEL_LAST_YEAR} and exactly these columns: {columns}. "
-        "Use a list when a year has several owners. Reply with the JSON table only.\n\n"
+        "Wherever the register context names the company or one of its owners, spell that name exactly as "
+        "the context does, because names are looked up by their spelling. "
+        "If a year has several owners, write their names, countries and ownership periods as lists in the "
+        "same order. Reply with the JSON table only, without comments or code.\n\n"
         "Research:\n%s\n\nRegister context (JSON records):\n%s"
     )
     return F.format_string(template, research_text, F.coalesce(context, F.lit("null")))
@@ -108,12 +117,16 @@ def structure_requests(firm_years: DataFrame, control_years: DataFrame, response
 def structure_requests_for(companies: DataFrame, firm_years: DataFrame, control_years: DataFrame,
                            response_log: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     """One structuring request per company of ``companies`` whose newest research reply has text."""
-    todo = companies.select("BVD_ID").distinct()
-    research = (with_texts(latest_bodies(response_log.where(
+    # Three branches read these ids; both registers are cut down to them before the context is built.
+    todo = materialize(companies.select("BVD_ID").distinct(), "companies")
+    of_todo = lambda register: register.join(
+        todo, F.col("bvd_id_number") == F.col("BVD_ID"), "left_semi")
+    research =(with_texts(latest_bodies(response_log.where(
         F.col("file_name").endswith(f"_{model}_{STAGE_RESEARCH}.json")), STAGE_RESEARCH))
         .where(F.col("model") == F.lit(model))
         .select("BVD_ID", F.col("log_id").alias("research_log_id"), F.col("first_text").alias("research_text")))
-    context = company_context_json(build_master(firm_years, control_years)).select("BVD_ID", "context")
+    master = build_master(of_todo(firm_years), of_todo(control_years))
+    context = company_context_json(master).select("BVD_ID", "context")
     req = (todo.join(research, "BVD_ID").where(F.col("research_text").isNotNull())
            .join(context, "BVD_ID", "left"))
     return req.select("BVD_ID", F.lit(model).alias("model"), "research_log_id", "research_text", "context",

@@ -3,9 +3,9 @@
 Names are normalised to token sets (NFKC, lower case, non-alphanumerics as
 spaces).  Similar pairs are found with the prefix-filter join: sort each
 set's tokens from rarest to most common; two sets with Jaccard index at least
-``t`` must share a token among their first ``n - ceil(t * n) + 1`` tokens.
-So the join on prefix tokens, plus a length filter, yields every qualifying
-pair without comparing all pairs, and rare tokens keep the join small.
+``t`` must share one of their first tokens, since what follows weighs less than
+the share ``t`` of a set.  So the join on these tokens, plus a size filter, yields
+every qualifying pair without comparing all pairs, and rare tokens keep the join small.
 """
 
 from __future__ import annotations
@@ -39,49 +39,70 @@ def tokenised(names: DataFrame, name_col: str = "name") -> DataFrame:
     return out.where(F.size("tokens") > 0).withColumn("n_tokens", F.size("tokens"))
 
 
-def _prefixes(sets: DataFrame, freq: DataFrame, key: str, threshold: Fraction) -> DataFrame:
-    """``key`` with each of its prefix tokens under the global rare-first order."""
+def _weighted(sets: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """``key`` with ``tokens`` (structs of df, token and weight, rarest first) and their total ``weight``."""
+    token_weights = F.transform("tokens", lambda t: t["weight"])
+    return (sets.select(key, F.explode("tokens").alias("token")).join(weights, "token")
+            .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("df", "token", "weight"))).alias("tokens"))
+            .withColumn("weight", _total(token_weights)))
+
+
+def _total(weights: F.Column) -> F.Column:
+    return F.aggregate(weights, F.lit(0).cast("long"), lambda total, weight: total + weight)
+
+
+def _prefixes(sets: DataFrame, key: str, threshold: Fraction) -> DataFrame:
+    """``key`` and ``weight`` with each token that a similar set may share first.
+
+    A token belongs to them while it and all more common ones of its set weigh at least
+    the share ``threshold`` of the set: sets that share only what follows overlap too little.
+    """
     num, den = threshold.numerator, threshold.denominator
-    ranked = (sets.select(key, "n_tokens", F.explode("tokens").alias("token"))
-              .join(freq, "token")
-              .groupBy(key, "n_tokens")
-              .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_ordered")))
-    # prefix length n - ceil(t * n) + 1, in integers: ceil(num * n / den) = (num * n + den - 1) // den
-    keep = F.col("n_tokens") - F.floor((F.col("n_tokens") * num + den - 1) / den) + 1
-    return ranked.select(key, "n_tokens",
-                         F.explode(F.slice("_ordered", 1, keep.cast("int"))).alias("_p")) \
-        .select(key, "n_tokens", F.col("_p.token").alias("token"))
-
-
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+    rest = lambda i: _total(F.transform(F.slice("tokens", i + 1, F.size("tokens")), lambda t: t["weight"]))
+    first = F.filter("tokens", lambda t, i: rest(i) * den >= F.col("weight") * num)
+    return sets.select(key, "weight", F.explode(first).alias("_t")).select(key, "weight", F.col("_t.token").alias("token"))
+
+
+def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction = Fraction(4, 5),
+                  by_rarity: bool = False) -> DataFrame:
     """Every (left name, right name) pair whose token sets have Jaccard index >= ``threshold``.
 
     ``left`` has ``name``; ``right`` has ``name`` and ``id``.  Returns ``name``,
-    ``candidate``, ``candidate_id`` and the exact ``similarity``.
+    ``candidate``, ``candidate_id`` and the exact ``similarity``.  With ``by_rarity`` a
+    token weighs the more the fewer names hold it, so that legal forms such as
+    "Pvt Ltd", which many names share, make no pair alike.
     """
     num, den = threshold.numerator, threshold.denominator
-    # Each token set feeds three branches; storing it runs the Python tokenizer once per name.
-    lt = materialize(tokenised(left.select("name").distinct()).withColumnRenamed("name", "l_name"), "tokens")
-    rt = materialize(tokenised(right.select(F.col("name").alias("r_name"), F.col("id").alias("candidate_id")),
-                               "r_name"), "tokens")
-    freq = (lt.select(F.explode("tokens").alias("token"))
-            .unionByName(rt.select(F.explode("tokens").alias("token")))
-            .groupBy("token").agg(F.count(F.lit(1)).alias("df")))
-    lp = _prefixes(lt, freq, "l_name", threshold).withColumnRenamed("n_tokens", "l_n")
-    rp = _prefixes(rt, freq, "r_name", threshold).withColumnRenamed("n_tokens", "r_n")
+    # Storing the token sets runs the Python tokenizer once per name.
+    lt = materialize(tokenised(left.select(F.col("name").alias("l_name")).distinct(), "l_name"), "tokens")
+    rt = materialize(tokenised(right.select(F.col("name").alias("r_name")).distinct(), "r_name"), "tokens")
+    weights = (lt.select(F.explode("tokens").alias("token"))
+               .unionByName(rt.select(F.explode("tokens").alias("token")))
+               .groupBy("token").agg(F.count(F.lit(1)).alias("df")))
+    weight = F.lit(1)
+    if by_rarity:
+        # Hundredths of the bits that a token tells about which name it is, one at least.
+        weight = F.floor(100 * F.log2(F.lit(lt.count() + rt.count()) / F.col("df"))) + 1
+    weights = weights.withColumn("weight", weight.cast("long"))
+    lw = materialize(_weighted(lt, "l_name", weights), "token-weights")
+    rw = materialize(_weighted(rt, "r_name", weights), "token-weights")
+    lp = _prefixes(lw, "l_name", threshold).withColumnRenamed("weight", "l_w")
+    rp = _prefixes(rw, "r_name", threshold).withColumnRenamed("weight", "r_w")
     # Jaccard >= t needs t * |l| <= |r| <= |l| / t.
     cand = (lp.join(rp, "token")
-            .where((F.col("r_n") * den >= F.col("l_n") * num) & (F.col("l_n") * den >= F.col("r_n") * num))
+            .where((F.col("r_w") * den >= F.col("l_w") * num) & (F.col("l_w") * den >= F.col("r_w") * num))
             .select("l_name", "r_name").distinct())
-    pairs = (cand.join(lt.select("l_name", F.col("tokens").alias("lt")), "l_name")
-             .join(rt.select("r_name", "candidate_id", F.col("tokens").alias("rt")), "r_name"))
-    inter = F.size(F.array_intersect("lt", "rt"))
-    union = F.size(F.array_union("lt", "rt"))
-    scored = pairs.withColumns({"_i": inter, "_u": union})
-    return (scored.where((F.col("_i") * den >= F.col("_u") * num) & (F.col("l_name") != F.col("r_name")))
+    pairs = (cand.where(F.col("l_name") != F.col("r_name"))
+             .join(lw.select("l_name", F.col("tokens").alias("lt")), "l_name")
+             .join(rw.select("r_name", F.col("tokens").alias("rt")), "r_name"))
+    weigh = lambda tokens: _total(F.transform(tokens, lambda t: t["weight"]))
+    scored = pairs.withColumns({"_i": weigh(F.array_intersect("lt", "rt")), "_u": weigh(F.array_union("lt", "rt"))})
+    ids = right.select(F.col("name").alias("r_name"), F.col("id").alias("candidate_id")).distinct()
+    names = lambda tokens: F.transform(tokens, lambda t: t["token"])
+    return (scored.where(F.col("_i") * den >= F.col("_u") * num).join(ids, "r_name")
             .select(F.col("l_name").alias("name"), F.col("r_name").alias("candidate"), "candidate_id",
                     (F.col("_i") / F.col("_u")).alias("similarity"),
-                    F.col("lt").alias("name_tokens"), F.col("rt").alias("candidate_tokens")))
+                    names("lt").alias("name_tokens"), names("rt").alias("candidate_tokens")))
 
 
 def pair_features(pairs: DataFrame) -> DataFrame:
@@ -105,34 +126,32 @@ def pair_features(pairs: DataFrame) -> DataFrame:
 FEATURES = ["f_token_jaccard", "f_trigram_jaccard", "f_length_ratio", "f_same_first_token", "f_token_count_gap"]
 
 
-def training_pairs(resolved: DataFrame, dictionary: DataFrame, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
-    """Labelled pairs: each exactly resolved name against similar dictionary names.
-
-    ``resolved`` has ``name`` and the ``id`` it resolved to; a candidate with
-    the same ID is a positive (a variant of the same company's name).
-    """
-    pairs = similar_pairs(resolved.select("name"), dictionary, threshold)
-    return (pairs.join(resolved.select("name", F.col("id").alias("_true_id")), "name")
-            .withColumn("label", (F.col("candidate_id") == F.col("_true_id")).cast("double"))
-            .drop("_true_id"))
-
-
 def learned_resolution(unresolved: DataFrame, resolved: DataFrame, dictionary: DataFrame,
-                       threshold: Fraction = Fraction(1, 2), min_confidence: float = 0.5):
+                       threshold: Fraction = Fraction(1, 2), min_confidence: float = 0.5,
+                       labelled_names: int = 20_000):
     """Fit a logistic-regression matcher and resolve each unresolved name to its best candidate.
 
-    Returns ``(resolutions, model)``: one row per unresolved name whose best
-    candidate reaches ``min_confidence``, with ``BVD_ID`` and ``confidence``.
+    The matcher learns from at most ``labelled_names`` exactly resolved names, those with
+    the smallest hashes: a similar dictionary name with the same ID is a variant of the same
+    company's name, any other is not.  Returns ``(resolutions, model)``: one row per
+    unresolved name whose best candidate reaches ``min_confidence``, with ``BVD_ID`` and
+    ``confidence``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    train = pair_features(training_pairs(resolved, dictionary, threshold))
+    labelled = materialize(resolved.select("name", F.col("id").alias("_true_id"))
+                           .orderBy(F.xxhash64("name"), "name", "_true_id").limit(labelled_names), "labelled-names")
+    names = unresolved.select("name").unionByName(labelled.select("name"))
+    # The fit reads its pairs many times, and both uses share one similarity join.
+    pairs = materialize(pair_features(similar_pairs(names, dictionary, threshold, by_rarity=True)), "name-pairs")
+    train = pairs.join(labelled, "name").withColumn(
+        "label", (F.col("candidate_id") == F.col("_true_id")).cast("double"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    candidates = pair_features(similar_pairs(unresolved.select("name"), dictionary, threshold))
+    candidates = pairs.join(unresolved.select("name"), "name", "left_semi")
     scored = model.transform(candidates).withColumn(
         "confidence", F.get(vector_to_array("probability"), 1))
     best = (scored.groupBy("name")

@@ -54,7 +54,8 @@ def reply_failure_risk(spark: SparkSession, folder: str, model: str = DEFAULT_MO
     """Risk, per pending company of ``model``, that its structured reply will be rejected."""
     t = Tables(spark, folder)
     features = materialize(risk.company_features(t.firm_years, t.control_years), "risk-features")
-    labelled = risk.rejection_labels(t.response_log).join(features, "BVD_ID")
+    # Stored, because every pass of the fit reads the labels and they come from parsed replies.
+    labelled = materialize(risk.rejection_labels(t.response_log).join(features, "BVD_ID"), "risk-labels")
     fitted = risk.fit_risk_model(labelled)
     pending = (pending_companies(t.firm_years, t.response_log, t.panel_files, model)
                .where(~F.col("done")).select("BVD_ID", "model", "has_research", "has_structure"))

@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,17 @@ from stakegrid.session import local_path
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
                                 T.StructField("rows", T.LongType())])
+# The longest text that a fixed-width string of the format holds.
+FIXED_WIDTH_BYTES = 2045
+
+
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a path or URI names, and the path in it; an error if it is unknown."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.abspath(local_path(folder))
+    if "://" in folder:
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), os.path.abspath(folder)
 
 
 def _decode(batches: Iterator[pd.DataFrame], schema: T.StructType) -> Iterator[pd.DataFrame]:
@@ -52,7 +64,8 @@ def read_stata_files(spark: SparkSession, folder: str, schema: T.StructType) ->
     return files.mapInPandas(lambda it: _decode(it, out_schema), out_schema)
 
 
-def _export_shard(frame: pd.DataFrame, folder: str, columns: list[str], longs: list[str]) -> pd.DataFrame:
+def _export_shard(frame: pd.DataFrame, folder: str, columns: list[str], longs: list[str],
+                  long_text: list[str]) -> pd.DataFrame:
     shard = int(frame["_shard"].iloc[0])
     data = frame[columns].copy()
     for c in columns:
@@ -62,12 +75,12 @@ def _export_shard(frame: pd.DataFrame, folder: str, columns: list[str], longs: l
             data[c] = data[c].astype(object).where(data[c].notna(), "").astype(str)
     # A fixed name per shard: a retried task replaces its own file.
     name = f"panel-{shard:05d}.dta"
-    target = os.path.join(local_path(folder), name)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    # Stata's fixed-width strings hold at most 2045 bytes; longer text is stored as strL.
-    long_text = [c for c in columns if c not in longs and len(data)
-                 and data[c].map(lambda s: len(s.encode("utf-8"))).max() > 2000]
-    data.to_stata(target, write_index=False, version=118, convert_strl=long_text or None)
+    content = io.BytesIO()
+    data.to_stata(content, write_index=False, version=118, convert_strl=long_text or None)
+    storage, root = file_system(folder)
+    storage.create_dir(root, recursive=True)
+    with storage.open_output_stream(f"{root}/{name}") as target:
+        target.write(content.getbuffer())
     return pd.DataFrame({"file": [name], "rows": [len(data)]})
 
 
@@ -83,9 +96,14 @@ def export_stata(df: DataFrame, folder: str, columns: list[str], key_cols: list[
     """
     longs = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.LongType, T.IntegerType))
              and f.name in columns]
-    total = df.count()
-    shards = max(1, math.ceil(total / rows_per_file))
+    file_system(folder)
+    texts = [c for c in columns if c not in longs]
+    sizes = df.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.max(F.octet_length(F.col(c).cast("string"))).alias(c) for c in texts]).first()
+    # A column with a value too long for a fixed-width string is stored as strL in every shard.
+    long_text = [c for c in texts if (sizes[c] or 0) > FIXED_WIDTH_BYTES]
+    shards = max(1, math.ceil(sizes["_rows"] / rows_per_file))
     keyed = df.select(*dict.fromkeys([*columns, *key_cols])).withColumn(
         "_shard", F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(shards)))
     return keyed.groupBy("_shard").applyInPandas(
-        lambda frame: _export_shard(frame, folder, columns, longs), MANIFEST_SCHEMA)
+        lambda frame: _export_shard(frame, folder, columns, longs, long_text), MANIFEST_SCHEMA)
