@@ -13,7 +13,8 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -22,13 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from stakegrid.llm.text import map_batches
+from stakegrid.llm.text import SLICE_BYTES, map_batches, parts, slices
 
 CACHE_WORDS = 500_000
 CACHE_WORD_CHARS = 200
-PART_BYTES = 16 << 20
 
 # Two numbers share one integer: ids of a pair, or a rank and a position.
 SHIFT = 40
@@ -47,14 +47,14 @@ def byte_symbols() -> list[str]:
 class Remembered(dict):
     """A bounded dictionary that computes missing values."""
 
-    def __init__(self, compute: Callable[[str], tuple[int, ...]]):
+    def __init__(self, compute: Callable[[str], tuple[int, ...]], limit: int):
         super().__init__()
-        self.compute = compute
+        self.compute, self.limit = compute, limit
 
     def __missing__(self, key: str) -> tuple[int, ...]:
         value = self.compute(key)
         if len(key) <= CACHE_WORD_CHARS:
-            if len(self) >= CACHE_WORDS:
+            if len(self) >= self.limit:
                 self.clear()
             self[key] = value
         return value
@@ -68,7 +68,7 @@ class BpeCodec:
     Special tokens that stand in a text keep their own ids.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_words: int = CACHE_WORDS):
         spec = json.loads(definition)
         model = spec["model"]
         vocab = model["vocab"]
@@ -84,19 +84,21 @@ class BpeCodec:
         self.merges = [(left, right, vocab[a + b])
                        for (left, right), (a, b) in zip(pairs, model["merges"])]
         self.ranks = {left << SHIFT | right: rank for rank, (left, right) in enumerate(pairs)}
-        self.pieces = Remembered(self._merge)
+        self.pieces = Remembered(self._merge, cache_words)
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a whole text."""
         return self.encode_batch(pa.array([text], pa.string()))[0].tolist()
 
-    def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of many whole texts in a row, and where each text ends; null is empty."""
-        rows = max(1, len(texts) * PART_BYTES // max(texts.nbytes, PART_BYTES))
-        parts = [self._encode_part(texts.slice(first, rows)) for first in range(0, len(texts), rows)]
-        shifts = np.cumsum([0, *(len(ids) for ids, _ in parts)])
-        return (np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)]),
-                np.concatenate([np.zeros(0, np.int64), *(ends + shift for (_, ends), shift in zip(parts, shifts))]))
+    def encode_batch(self, texts: pa.Array, part_bytes: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of many whole texts in a row, and where each text ends; null is empty.
+
+        Larger parts are faster, as a word is looked up once in each, and take more memory.
+        """
+        found = [self._encode_part(part) for part in parts(texts, part_bytes) if len(part)]
+        shifts = np.cumsum([0, *(len(ids) for ids, _ in found)])
+        return (np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)]),
+                np.concatenate([np.zeros(0, np.int64), *(ends + shift for (_, ends), shift in zip(found, shifts))]))
 
     def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for a few megabytes of text.
@@ -190,7 +192,7 @@ class LibraryCodec(BpeCodec):
         return tuple([token.id for token in self.model.tokenize(coded)])
 
 
-def share_codec(spark: SparkSession, kind: type[BpeCodec], tokenizer_file: str) -> Callable[[], BpeCodec]:
+def share_codec(spark: SparkSession, kind: Callable[[str], BpeCodec], tokenizer_file: str) -> Callable[[], BpeCodec]:
     """A function that gives every task of a Python worker the same codec.
 
     A broadcast dictionary lives as long as the worker, and so do the words it has met.
@@ -207,19 +209,24 @@ def share_codec(spark: SparkSession, kind: type[BpeCodec], tokenizer_file: str)
     return codec
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``ids array<int>``, the token ids of each whole ``text`` (null counts as empty).
+def encode_documents(docs: DataFrame, tokenizer_file: str, cache_words: int = 100_000) -> DataFrame:
+    """``docs`` with ``ids array<int>``, the token ids of each whole text, in place of ``text``.
 
-    Any other columns stay; a column already named ``ids`` is replaced.
+    A null text counts as empty.  Any other columns stay; a column already named ``ids`` is
+    replaced.  ``cache_words`` bounds the words that a worker remembers.
     """
-    codec = share_codec(docs.sparkSession, BpeCodec, tokenizer_file)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = codec().encode_batch(texts)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
-
-    return docs.withColumn("ids", encode("text"))
+    codec = share_codec(docs.sparkSession, partial(BpeCodec, cache_words=cache_words), tokenizer_file)
+    docs = docs.drop("ids")
+    schema = StructType([field for field in docs.schema if field.name != "text"]).add("ids", ArrayType(IntegerType()))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids, ends = codec().encode_batch(batch["text"])
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
+            yield batch.drop_columns(["text"]).append_column("ids", lists)
+        pa.default_memory_pool().release_unused()
+
+    return docs.mapInArrow(encode, schema)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:

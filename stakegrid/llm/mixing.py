@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakegrid.llm.text import coded_words, map_batches
+from stakegrid.llm.text import coded_words, map_batches, parts
 from stakegrid.session import materialize
 
 LABELLED_ROWS = 2_000
@@ -192,7 +192,7 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     @F.arrow_udf("int")
     def copies(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        rates = mix.rates(mix.classifier.posteriors(texts)[1])
+        rates = np.concatenate([mix.rates(mix.classifier.posteriors(part)[1]) for part in parts(texts)])
         return pa.array(_copies(rates, draws.to_numpy(zero_copy_only=False)), pa.int32())
 
     repeated = docs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies("text", _draw()))))

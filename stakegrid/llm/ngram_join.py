@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakegrid.llm.text import coded_words, map_batches, slices
+from stakegrid.llm.text import coded_words, map_batches, parts, slices
 from stakegrid.operators.graph import component_stars
 from stakegrid.session import materialize
 
@@ -42,6 +42,8 @@ LEAST_LEVEL = 5
 LEAF = 64
 BLOCK_NODES = 4_096
 BLOCK_SHINGLES = 2_000_000
+# One set is compared with others that hold about this many n-grams at a time.
+COMPARED_SHINGLES = 200_000
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -283,15 +285,19 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(members, "id")
 
     def do_link(table: pa.Table) -> list[tuple[int, int]]:
-        sets = shingle_sets(table["text"].combine_chunks(), words)
+        sets = [own for part in parts(table["text"].combine_chunks()) for own in shingle_sets(part, words)]
+        sizes = np.array([len(own) for own in sets])
 
-        def overlap(i: int, others: np.ndarray) -> np.ndarray:
+        def overlap_of_few(i: int, others: np.ndarray) -> np.ndarray:
             joined = np.concatenate([sets[j] for j in others])
             at = np.minimum(np.searchsorted(sets[i], joined), len(sets[i]) - 1)
-            ends = np.cumsum([len(sets[j]) for j in others])
+            ends = np.cumsum(sizes[others])
             return np.diff(np.concatenate([[0], np.cumsum(sets[i][at] == joined)[ends - 1]]))
 
-        sizes = np.array([len(own) for own in sets])
+        def overlap(i: int, others: np.ndarray) -> np.ndarray:
+            pieces = min(len(others), 1 + int(sizes[others].sum()) // COMPARED_SHINGLES)
+            return np.concatenate([overlap_of_few(i, few) for few in np.array_split(others, pieces)])
+
         level = _level(int(np.median(sizes)))
         return spanning_links(np.stack([_count_point(own, level) for own in sets]), sizes, percent, overlap)
 

@@ -35,15 +35,22 @@ def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return words, codes[kept], np.concatenate([[0], np.cumsum(kept)])[runs.offsets.to_numpy()]
 
 
-SLICE_BYTES = 16 << 20
+# Work on a text takes many times its size, so this bounds what a task needs.
+SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 16 MB at most, or single rows, to bound a task's memory."""
+def parts(rows: pa.RecordBatch | pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The same rows in pieces of about ``size`` bytes, or single rows; no rows are one piece."""
+    length = max(1, len(rows) * size // max(rows.nbytes, size))
+    for first in range(0, max(1, len(rows)), length):
+        yield rows.slice(first, length)
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in pieces of about ``size`` bytes."""
     for batch in batches:
-        rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
+        if len(batch):
+            yield from parts(batch, size)
 
 
 def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]],
@@ -65,5 +72,7 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], di
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[field.name], field.type) for field in arrow_schema],
                 schema=arrow_schema)
+        # The worker process lives on beside later tasks; it should not keep what this one used.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

@@ -91,6 +91,10 @@ def unpack(data: bytes) -> np.ndarray:
     return values
 
 
+# Texts are encoded in large parts here; beside the ids a task keeps little else.
+PART_BYTES = 16 << 20
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
     """Encode every whole text and write the ids below ``path`` in ascending ``doc_id`` order.
 
@@ -105,8 +109,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     def encode(batches):
         encode_batch = codec().encode_batch
         part, before = TaskContext.get().partitionId(), 0
-        for batch in slices(batches):
-            ids, ends = encode_batch(batch["text"])
+        for batch in slices(batches, PART_BYTES):
+            ids, ends = encode_batch(batch["text"], PART_BYTES)
             ids = np.insert(ids, ends, end_id)
             ends += np.arange(1, len(ends) + 1)
             doc_ids, row, first = batch["doc_id"], 0, 0
