@@ -76,28 +76,33 @@ def clean_panel(panel: DataFrame) -> DataFrame:
                                 for c in ("parent_company_country", "GUO_country")})
 
 
-def unmasked_panel(cells: DataFrame, firm_years: DataFrame, ownership_names: DataFrame,
+def unmasked_panel(cells: DataFrame, company_names: DataFrame, dictionary: DataFrame,
                    country: str = PREFERRED_COUNTRY) -> DataFrame:
     """Panel rows of register companies, before masking and cleaning.
 
     ``cells`` are reply cells of complete tables only, as given by
-    ``latest_reply_cells(log, complete_only=True)``.
+    ``latest_reply_cells(log, complete_only=True)``.  The other two are results of
+    ``first_company_names`` and ``name_id_dictionary``.
     """
-    orbis = first_company_names(firm_years).select("BVD_ID", F.col("company_name").alias("company_name_orbis"))
+    orbis = company_names.select("BVD_ID", F.col("company_name").alias("company_name_orbis"))
     # The inner join keeps only companies of the register and stamps their register name.
     slots = owner_slots(cells.join(orbis, "BVD_ID"))
-    dictionary = name_id_dictionary(ownership_names)
     preferred = preferred_country_owner(slots, country)
     resolved = resolve_ids(preferred, dictionary)
     resolved = resolve_name(resolved, dictionary, "GUO_fav_India", "GUO_fav_India_BVD_ID")
     return resolved.select(*PANEL_COLUMNS, "model", "row_pos", "owner_pos")
 
 
+def format_with_lookups(cells: DataFrame, company_names: DataFrame, dictionary: DataFrame,
+                        country: str = PREFERRED_COUNTRY) -> DataFrame:
+    """The final panel from lookups that are already built, as for :func:`unmasked_panel`."""
+    return clean_panel(mask_before_establishment(unmasked_panel(cells, company_names, dictionary, country)))
+
+
 def format_replies(cells: DataFrame, firm_years: DataFrame, ownership_names: DataFrame,
                    country: str = PREFERRED_COUNTRY) -> DataFrame:
     """The final panel: one row per company, model, reply row and owner slot."""
-    return clean_panel(mask_before_establishment(
-        unmasked_panel(cells, firm_years, ownership_names, country)))
+    return format_with_lookups(cells, first_company_names(firm_years), name_id_dictionary(ownership_names), country)
 
 
 def format_panel(response_log: DataFrame, firm_years: DataFrame, ownership_names: DataFrame,

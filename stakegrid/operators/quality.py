@@ -34,6 +34,21 @@ def with_failure_reason(replies: DataFrame) -> DataFrame:
     return tables.withColumn("reason", reason)
 
 
+def judge_each_reply(replies: DataFrame) -> DataFrame:
+    """Every row that cannot become panel rows, judged on its own, with ``saved_at`` and its reason.
+
+    Unlike :func:`failure_quarantine` this needs no other rows, so it also runs on a stream.
+    """
+    usable = F.coalesce(F.col("file_name").rlike(FILE_NAME_PATTERN), F.lit(False))
+    part = lambda i: F.regexp_extract("file_name", FILE_NAME_PATTERN, i)
+    named = replies.where(usable).withColumns({"BVD_ID": part(1), "model": part(2), "stage": part(3)})
+    failed = where_not_null(with_failure_reason(named).select(*REJECT_COLUMNS, "saved_at"), "reason")
+    bad_names = replies.where(~usable).select(
+        "log_id", "file_name", *[F.lit(None).cast("string").alias(c) for c in ("BVD_ID", "model", "stage")],
+        F.lit("bad_file_name").alias("reason"), "saved_at")
+    return failed.unionByName(bad_names)
+
+
 def failure_quarantine(response_log: DataFrame) -> DataFrame:
     """Every log row with an unusable file name, and every newest reply that fails, with its reason."""
     bad_names = (response_log.where(~F.col("file_name").rlike(FILE_NAME_PATTERN))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stakegrid.functions import cleaning
 from stakegrid.operators import costs, quality, replies
 from stakegrid.operators import panel as panel_ops
-from stakegrid.operators.names import name_id_dictionary
+from stakegrid.operators.names import first_company_names, name_id_dictionary
 from stakegrid.operators.panel import PANEL_KEY, format_replies, owner_slots, unmasked_panel
 from stakegrid.plans.store import read_panels, write_panels
 from stakegrid.schemas import (
@@ -114,7 +114,8 @@ def resolve_ids(spark: SparkSession, folder: str) -> DataFrame:
 def mask_before_establishment(spark: SparkSession, folder: str) -> DataFrame:
     """Panel rows masked before the establishment year, before placeholder cleaning."""
     t = Tables(spark, folder)
-    panel = unmasked_panel(_cells(spark, folder, complete_only=True), t.firm_years, t.ownership_names)
+    panel = unmasked_panel(_cells(spark, folder, complete_only=True), first_company_names(t.firm_years),
+                           name_id_dictionary(t.ownership_names))
     return panel_ops.mask_before_establishment(panel).select(*PANEL_OUTPUT)
 
 

@@ -14,15 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakegrid.functions.cells import parse_json
 from stakegrid.operators.costs import cost_nano
-from stakegrid.operators.panel import format_replies
-from stakegrid.operators.quality import REJECT_COLUMNS, with_failure_reason
-from stakegrid.operators.replies import (
-    FILE_NAME_PATTERN, envelope_ok, parse_file_names, parse_tables, reply_cells,
-)
-from stakegrid.functions.plan import where_not_null
+from stakegrid.operators.names import first_company_names, name_id_dictionary
+from stakegrid.operators.panel import format_with_lookups
+from stakegrid.operators.quality import judge_each_reply
+from stakegrid.operators.replies import envelope_ok, parse_file_names, parse_tables, reply_cells
 from stakegrid.schemas import PANEL_COLUMNS, PANEL_SCHEMA, STAGE_STRUCTURE
 from stakegrid.plans.store import write_panels
-from stakegrid.session import path_exists
+from stakegrid.session import materialize, path_exists
 
 PANEL_OUTPUT = [*PANEL_COLUMNS, "model", "row_pos", "owner_pos"]
 
@@ -51,8 +49,14 @@ def start_panel_stream(replies: DataFrame, firm_years: DataFrame, ownership_name
     batch's rows is a candidate; candidates and their formatted rows are
     stored under the batch id.  :func:`read_live_panel` keeps, per key, the
     candidate with the greatest (saved_at, log_id) over all batches, so a late
-    row with an older save time never replaces a newer reply.
+    row with an older save time never replaces a newer reply.  Every arriving row
+    that cannot become panel rows is stored as a reject, whatever its stage.
+
+    The names of companies and owners are looked up as they stand when the stream starts.
     """
+    company_names = materialize(first_company_names(firm_years), "company-names")
+    dictionary = materialize(name_id_dictionary(ownership_names), "name-dictionary")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_file_names(batch).where(F.col("stage") == STAGE_STRUCTURE)
         latest = (parsed.groupBy("BVD_ID", "model")
@@ -60,14 +64,12 @@ def start_panel_stream(replies: DataFrame, firm_years: DataFrame, ownership_name
                        F.max("saved_at").alias("saved_at")))
         bodies = (latest.join(batch.select("log_id", "body"), "log_id")
                   .withColumn("stage", F.lit(STAGE_STRUCTURE)).persist())
-        panel = format_replies(reply_cells(parse_tables(bodies), complete_only=True), firm_years, ownership_names)
+        panel = format_with_lookups(reply_cells(parse_tables(bodies), complete_only=True), company_names, dictionary)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         _overwrite_batch(latest.select("BVD_ID", "model", "log_id", "saved_at", tag), f"{store}/candidates")
         panel_rows = bodies.select("BVD_ID", "model", "log_id").join(panel, ["BVD_ID", "model"])
         _overwrite_batch(panel_rows.select(*PANEL_OUTPUT, "log_id", tag), f"{store}/rows")
-        rejects = where_not_null(with_failure_reason(bodies.withColumn("file_name", F.concat_ws(
-            "_", "BVD_ID", "model", F.lit(STAGE_STRUCTURE + ".json")))).select(*REJECT_COLUMNS), "reason")
-        _overwrite_batch(rejects.withColumn("batch_id", tag), f"{store}/rejects")
+        _overwrite_batch(judge_each_reply(batch).withColumn("batch_id", tag), f"{store}/rejects")
         bodies.unpersist()
 
     return (replies.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -120,12 +122,7 @@ def start_failure_alerts(replies: DataFrame, output: str, checkpoint: str, **tri
     Each row is judged on its own.  The file sink with a checkpoint writes
     every alert exactly once.
     """
-    named = replies.where(F.col("file_name").rlike(FILE_NAME_PATTERN))
-    stage = F.regexp_extract("file_name", FILE_NAME_PATTERN, 3)
-    judged = with_failure_reason(named.withColumn("stage", stage)).select("log_id", "file_name", "saved_at", "reason")
-    bad_names = (replies.where(~F.col("file_name").rlike(FILE_NAME_PATTERN) | F.col("file_name").isNull())
-                 .select("log_id", "file_name", "saved_at", F.lit("bad_file_name").alias("reason")))
-    alerts = where_not_null(judged, "reason").unionByName(bad_names)
+    alerts = judge_each_reply(replies).select("log_id", "file_name", "saved_at", "reason")
     return (alerts.writeStream.format("parquet").outputMode("append").option("path", output)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
