@@ -2,8 +2,8 @@
 
 Every vector is represented by the order in which it sees a set of pivot vectors.
 An inverted file holds, for each pivot, the place it takes in every vector's order.
-A query reads the files of its own nearest pivots, ranks vectors by the footrule
-distance of the orders, and compares only the best share of them exactly.
+A query ranks vectors by the footrule distance of the whole orders, and compares only
+the best share of them exactly.  Equal vectors are one candidate.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 128
-OWN_PIVOTS = 64
 CANDIDATE_SHARE = 0.15
 LEAST_CANDIDATES = 1_000
 BLOCK_VECTORS = 16_384
@@ -37,31 +36,43 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == F.lit(length or 0))
 
 
-def pivot_orders(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The indexes of the nearest pivots of each row, nearest first."""
-    return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :OWN_PIVOTS]
+def pivot_places(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """For each pivot, its place in the order of each row, nearest first."""
+    orders = np.argsort(-(rows @ pivots.T), axis=1, kind="stable")
+    places = np.empty((len(pivots), len(rows)), dtype=np.int16)
+    np.put_along_axis(places.T, orders, np.arange(len(pivots), dtype=np.int16)[None], axis=1)
+    return places
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
                  pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` nearest rows found for each query: query id, row id and inner product."""
-    absent = min(OWN_PIVOTS, len(pivots))
-    inverted = np.full((len(pivots), len(rows)), absent, dtype=np.int16)
-    orders = pivot_orders(rows, pivots)
-    np.put_along_axis(inverted.T, orders, np.arange(absent, dtype=np.int16)[None], axis=1)
+    by_id = np.argsort(ids, kind="stable")
+    # Adding zero makes negative zeros equal to others in their bytes, too.
+    rows, ids = np.ascontiguousarray(rows[by_id] + 0.0), ids[by_id]
+    _, heads, owner, sizes = np.unique(rows.view(f"V{rows.strides[0]}").ravel(), return_index=True,
+                                       return_inverse=True, return_counts=True)
+    members = np.split(np.argsort(owner, kind="stable"), np.cumsum(sizes)[:-1])
+    rows, head_ids = rows[heads], ids[heads]
+    inverted = pivot_places(rows, pivots)
     keep = max(LEAST_CANDIDATES, math.ceil(CANDIDATE_SHARE * len(rows)))
-    places = np.arange(absent, dtype=np.int16)[:, None]
     found = []
-    for query, query_id, order in zip(queries, query_ids, pivot_orders(queries, pivots)):
+    for query, query_id, places in zip(queries, query_ids, pivot_places(queries, pivots).T):
         near = np.arange(len(rows))
         if keep < len(rows):
-            footrule = np.abs(inverted[order] - places).sum(axis=0, dtype=np.int32)
-            near = np.argpartition(footrule, keep)[:keep]
-        near = near[ids[near] != query_id]
+            footrule = np.abs(inverted - places[:, None]).sum(axis=0, dtype=np.int32)
+            near = np.flatnonzero(footrule <= np.partition(footrule, keep - 1)[keep - 1])
         # Summed row by row, so that equal vectors get exactly equal scores.
         score = (rows[near] * query).sum(axis=1)
-        best = np.lexsort((ids[near], -score))[:k]
-        found.append((np.full(len(best), query_id), ids[near][best], score[best]))
+        # Rows with the query's own id drop out below, so there is room for them here.
+        room = k + int(np.searchsorted(ids, query_id, "right") - np.searchsorted(ids, query_id))
+        best = np.lexsort((head_ids[near], -score))[:room]
+        copies = [members[i][:room] for i in near[best]]
+        score = np.repeat(score[best], list(map(len, copies)))
+        own = ids[np.concatenate(copies)]
+        score, own = score[own != query_id], own[own != query_id]
+        best = np.lexsort((own, -score))[:k]
+        found.append((np.full(len(best), query_id), own[best], score[best]))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -71,11 +82,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS)
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product;
     ties go to the smaller id and a query never finds its own id.  With fewer
     candidates than ``k`` all are returned.  Every vector is indexed; only the pivots, the
-    vectors with the smallest hashes of their ids, are a sample, of ``pivots`` rows.
+    distinct vectors with the smallest hashes, are a sample, of ``pivots`` rows.
     Vectors and queries meet in blocks of bounded size.
     """
     rows = usable_vectors(vectors)
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("embedding").toArrow()
+    hashed = rows.select("embedding", F.xxhash64("embedding").alias("order"))
+    last = hashed.select("order").distinct().orderBy("order").limit(pivots).agg(F.max("order")).first()[0]
+    chosen = hashed.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).orderBy("order").toArrow()
     points = np.array(chosen["embedding"].to_pylist(), dtype=float)
     counts = rows.agg(F.count("*"), F.count_if(is_query)).first()
     n_blocks, n_groups = (max(1, math.ceil(n / size)) for n, size in zip(counts, (BLOCK_VECTORS, BLOCK_QUERIES)))

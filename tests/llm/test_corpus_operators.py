@@ -69,6 +69,27 @@ def test_neighbours(spark, monkeypatch):
     assert len(hits) == 150 and np.mean(hits) >= 0.9
 
 
+def test_neighbours_in_a_large_block():
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(8_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    for copies in (0, 2_700):  # all distinct, and a third of them equal
+        rows[draw.permutation(8_000)[:copies]] = rows[0]
+        ids, pivots = draw.permutation(8_000), np.unique(rows, axis=0)
+        pivots = pivots[draw.permutation(len(pivots))[:permutation_index.PIVOTS]]
+        asked = np.arange(0, 8_000, 40)
+        query_ids, found, _ = permutation_index.search_block(rows[asked], ids[asked], rows, ids, pivots, 20)
+        hits = []
+        for at in asked:
+            score = (rows * rows[at]).sum(axis=1)
+            score[at] = -np.inf
+            true, own = ids[np.lexsort((ids, -score))[:20]], found[query_ids == ids[at]]
+            hits.append(len(set(true) & set(own)) / 20)
+            if copies and (rows[at] == rows[0]).all():
+                assert list(own) == list(true)
+        assert np.mean(hits) >= 0.9
+
+
 def test_hilbert_curve_steps_to_a_neighbour(spark):
     cells = spark.range(8 ** 3).select(*[F.shiftright("id", 3 * i).bitwiseAND(7).alias(f"x{i}") for i in range(3)])
     rows = cells.withColumn("at", hilbert_shards.hilbert_index([F.col(f"x{i}") for i in range(3)], 3)).orderBy("at").collect()
