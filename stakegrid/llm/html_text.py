@@ -2,8 +2,9 @@
 
 A page becomes a tree of elements.  The density of an element is its characters per
 tag, lowered where much of the text or many of the tags are links.  The subtree whose
-children have the largest sum of densities holds the main text.  Elements sparser than
-the sparsest one between that subtree and the body are not considered.
+children have the largest sum of densities holds the densest part of the main text.  The
+sparsest element between that subtree and the body sets a threshold, and the choice is
+widened until it holds the headline and all elements that are dense by it.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "body", "html"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 LANDMARKS = {"article", "main"}
+# An element belongs to the main text from this share of the threshold on.  The threshold is
+# near the mean of the page, and parts with shorter paragraphs lie below it.
+DENSE_SHARE = 0.5
 
 # Elements, and words of class, id and role, that mark what is not the article.
 SIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "svg", "canvas", "dialog", "object", "head"}
@@ -142,6 +146,28 @@ def measure(nodes: list[Node]) -> None:
             node.parent.density_sum += node.density
 
 
+def _widened(chosen: Node, body: Node, shown: list[Node]) -> Node:
+    """The lowest element that holds ``chosen``, the headline and all dense elements.
+
+    Lists of links beside them are hidden.
+    """
+    path = [chosen]
+    while path[-1] is not body and path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = DENSE_SHARE * min(node.density for node in path)
+    heights, top = {id(node): i for i, node in enumerate(path)}, 0
+    for node in shown:
+        if (node.density >= threshold or node.tag == "h1") and id(node) not in heights:
+            while node and id(node) not in heights:
+                node = node.parent
+            top = max(top, heights[id(node)] if node else 0)
+    for node in path[1:top + 1]:
+        for part in node.parts:
+            if isinstance(part, Node) and id(part) not in heights and part.tag in BLOCKS:
+                part.side |= part.link_tags > 1 and 2 * part.link_chars > part.chars
+    return path[top]
+
+
 def main_text(page: str | None) -> str:
     """The text of the main subtree: one line for each block, in page order, with single spaces."""
     if not page:
@@ -157,21 +183,17 @@ def main_text(page: str | None) -> str:
             node = node.parent
         return False
 
-    inner = [node for node in nodes if node not in (root, body) and node.density_sum > 0 and not hidden(node)]
-    chosen = body
-    if inner:
-        chosen = node = max(inner, key=lambda node: node.density_sum)
-        threshold = node.density
-        while node := node.parent:
-            threshold = min(threshold, node.density)
-        chosen = max((n for n in inner if n.density >= threshold), key=lambda n: n.density_sum)
-    # Headlines and single paragraphs beside the densest part belong to the same article.
-    node = chosen
+    shown = [node for node in nodes if node is not root and node is not body and node.density > 0 and not hidden(node)]
+    densest = max(shown, key=lambda node: node.density_sum, default=body)
+    if not densest.density_sum:
+        densest = body
+    # A landmark says itself where the article begins and ends.
+    chosen, node = None, densest
     while node:
         if node.tag in LANDMARKS:
             chosen = node
         node = node.parent
-    return "\n".join(_blocks(chosen))
+    return "\n".join(_blocks(chosen or _widened(densest, body, shown)))
 
 
 def _blocks(top: Node) -> list[str]:
