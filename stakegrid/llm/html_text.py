@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from stakegrid.llm.text import map_batches
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-NAME_WORD = re.compile(r"[a-z]+")
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -36,12 +35,16 @@ LANDMARKS = {"article", "main"}
 # near the mean of the page, and parts with shorter paragraphs lie below it.
 DENSE_SHARE = 0.5
 
-# Elements, and words of class, id and role, that mark what is not the article.
+# Elements, and whole names in class, id and role, that mark what is not the article.
 SIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "svg", "canvas", "dialog", "object", "head"}
-SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
+# Unlike the others of them, these can be wrapped around a whole page.
+WRAPPERS = {"form", "dialog"}
+SIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
               "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu",
               "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related", "replies",
-              "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+              "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+              "comment-list", "comments-area", "cookie-banner", "cookie-notice", "main-navigation", "nav-menu",
+              "page-footer", "related-posts", "share-buttons", "site-footer", "site-header", "social-links"}
 
 
 @dataclass
@@ -67,8 +70,8 @@ def _is_side(tag: str, attributes: str, parent: Node) -> bool:
         return parent is None  # the head of the page, not of the article
     if tag in LANDMARKS or tag == "body" or "=" not in attributes:
         return False
-    words = {w for names in NAMES.findall(attributes) for w in NAME_WORD.findall(names.lower())}
-    return not words.isdisjoint(SIDE_WORDS)
+    found = {name for names in NAMES.findall(attributes) for name in names.strip("\"'").lower().split()}
+    return not found.isdisjoint(SIDE_NAMES)
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -117,6 +120,41 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
+def show_wrappers(nodes: list[Node]) -> None:
+    """Take the mark off elements that hold the article: a landmark or most of the text.
+
+    They stay marked where a landmark elsewhere on the page holds the article.
+    """
+    wrappers = [node for node in nodes if node.side and node.tag not in SIDE_TAGS - WRAPPERS]
+    landmarks = [node for node in nodes if node.tag in LANDMARKS]
+    if not wrappers:
+        return
+
+    def line(node: Node | None) -> list[Node]:
+        above = []
+        while node:
+            above.append(node)
+            node = node.parent
+        return above
+
+    def article_elsewhere(wrapper: Node) -> bool:
+        above = set(map(id, line(wrapper)))
+        return any(id(node) not in above and not any(n.side for n in line(node)) for node in landmarks)
+
+    text = {id(node): 0 for node in nodes}
+    for node in reversed(nodes):
+        if node.tag == "a" or node.tag in SIDE_TAGS - WRAPPERS:
+            text[id(node)] = 0
+            continue
+        text[id(node)] += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        text[id(node)] += sum(text[id(part)] for part in node.parts if isinstance(part, Node))
+    holders = {id(above) for node in landmarks for above in line(node)}
+    for wrapper in sorted(wrappers, key=lambda node: -text[id(node)]):
+        holds = id(wrapper) in holders or 2 * text[id(wrapper)] > text[id(nodes[0])]
+        if holds and not article_elsewhere(wrapper):
+            wrapper.side = False
+
+
 def measure(nodes: list[Node]) -> None:
     """Fill in the counts, densities and sums; parts that are not the article count for nothing."""
     for node in reversed(nodes):
@@ -173,6 +211,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root, nodes = parse(page)
+    show_wrappers(nodes)
     measure(nodes)
     body = next((node for node in nodes if node.tag == "body"), root)
 
