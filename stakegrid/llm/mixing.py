@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stakegrid.llm.text import coded_words, map_batches, parts
 from stakegrid.session import materialize
 
-LABELLED_ROWS = 2_000
+TEXTS_PER_DOMAIN = 1_000
 VOCABULARY = 20_000
 # A text counts as this many words of evidence, so that long ones stay soft members.
 EVIDENCE_WORDS = 10
@@ -51,20 +51,25 @@ class DomainClassifier:
         return counts, odds / odds.sum(axis=1, keepdims=True)
 
 
-def learn_domains(docs: DataFrame, domain: str, rows: int = LABELLED_ROWS) -> DomainClassifier:
-    """Learn word likelihoods from at most ``rows`` rows whose ``domain`` is not null.
+def learn_domains(docs: DataFrame, domain: str, texts: int = TEXTS_PER_DOMAIN) -> DomainClassifier:
+    """Learn word likelihoods from about ``texts`` distinct texts of every ``domain`` that is not null.
 
-    The rows are those with the smallest hashes of their text.  Without any labelled row
-    there is one domain, the empty string.
+    All rows decide which domains there are and how large they are.  The texts are those
+    with the smallest hashes, all of them where a domain has fewer.  Without any labelled
+    row there is one domain, the empty string.
     """
-    labelled = (docs.where(F.col(domain).isNotNull() & F.col("text").isNotNull())
+    labelled = (docs.where(F.col(domain).isNotNull())
                 .select(F.col(domain).cast("string").alias("domain"), "text")
-                .withColumn("order", F.xxhash64("text")))
-    # The hashes alone are sorted; the texts are fetched for the chosen ones.
-    last = labelled.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
-    chosen = labelled.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).select("domain", "text").toArrow()
-    labels = np.array(chosen["domain"].to_pylist(), dtype=object)
-    domains = sorted(set(labels)) or [""]
+                .withColumn("order", F.when(F.col("text").isNotNull(), F.xxhash64("text"))))
+    sizes = labelled.groupBy("domain").agg(F.count("*"), F.approx_count_distinct("order")).collect()
+    rows_of = {name: rows for name, rows, _ in sizes}
+    domains = sorted(rows_of) or [""]
+    # Hashes are spread evenly, so the share of them below a limit is the share of texts.
+    limits = [(name, min((1 << 63) - 1, (texts << 64) // max(distinct, 1) - (1 << 63))) for name, _, distinct in sizes]
+    limits = docs.sparkSession.createDataFrame(limits, "domain string, last long")
+    chosen = (labelled.join(F.broadcast(limits), "domain").where("order <= last")
+              .dropDuplicates(["domain", "order"]).select("domain", "text").toArrow())
+    labels = chosen["domain"].to_pylist()
     words, at, offsets = coded_words(pa.array(chosen["text"].to_pylist(), pa.string()))
     owner = np.repeat([domains.index(label) for label in labels], np.diff(offsets)).astype(np.int64)
     counts = np.bincount(at * len(domains) + owner, minlength=len(words) * len(domains)).reshape(-1, len(domains))
@@ -72,7 +77,7 @@ def learn_domains(docs: DataFrame, domain: str, rows: int = LABELLED_ROWS) -> Do
     smooth = counts[top] + 0.5
     likelihood = np.log(smooth / smooth.sum(axis=0)) if top else np.zeros((0, len(domains)))
     likelihood -= likelihood.mean(axis=1, keepdims=True) if top else 0
-    shares = np.array([(labels == name).sum() + 1 for name in domains], dtype=float)
+    shares = np.array([rows_of.get(name, 0) + 1 for name in domains], dtype=float)
     # Entry 0 stands for every word that is not known and says nothing.
     return DomainClassifier(domains, {words[i]: n for n, i in enumerate(top, 1)},
                             np.vstack([np.zeros(len(domains)), likelihood]), np.log(shares / shares.sum()))
@@ -106,10 +111,13 @@ def fit_mix(docs: DataFrame, domain: str = "lang", weights: dict[str, float] | N
             least_rate: float = 0.0) -> Mix:
     """Fit rates so that the domains' expected tokens are in proportion to ``weights``.
 
-    Without weights the present shares are tempered.  The total is the smallest at which no
-    domain has to shrink.  ``least_rate`` 1 keeps every document.
+    Without weights the present shares are tempered; a weight for an unknown domain is an
+    error.  The total is the smallest at which no domain has to shrink.  ``least_rate`` 1
+    keeps every document.
     """
     classifier = learn_domains(docs, domain)
+    if unknown := set(weights or ()) - set(classifier.domains):
+        raise ValueError(f"weights for unknown domains: {sorted(unknown)}")
 
     def describe():
         def convert(batch):

@@ -3,6 +3,8 @@
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from stakegrid.llm import hilbert_shards, mixing, ngram_join, permutation_index
@@ -117,3 +119,15 @@ def test_mix_reaches_its_targets(spark):
     assert tokens["a"] == 1_600 and abs(tokens["b"] - 1_600) < 80
     assert mixing.document_rates(docs, mix).where("copies < 1").count() == 0
     assert mixing.document_rates(docs.limit(0), mixing.fit_mix(docs.limit(0))).count() == 0
+
+
+def test_rare_domains_and_repeated_texts_are_learned(spark):
+    rows = [("a", f"red green {i}") for i in range(6_000)] + [("b", f"uno dos {i}") for i in range(3)]
+    rows += [("c", "same words")] * 5_000 + [("c", f"eins zwei {i}") for i in range(50)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    classifier = mixing.learn_domains(docs, "lang")
+    assert classifier.domains == ["a", "b", "c"] and {"uno", "eins", "same", "red"} <= set(classifier.index)
+    _, odds = classifier.posteriors(pa.array(["red green", "uno dos uno dos", "eins zwei"]))
+    assert list(odds.argmax(axis=1)) == [0, 1, 2]
+    with pytest.raises(ValueError, match="unknown domains"):
+        mixing.fit_mix(docs, weights={"a": 1, "d": 1})
