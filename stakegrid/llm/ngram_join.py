@@ -309,7 +309,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that have a smaller id in their group, all columns unchanged."""
-    groups = similar_groups(docs, words, percent)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group, all columns unchanged.
+
+    That is the row with the smallest id; rows without an id come last.  Every row counts
+    as a document of its own, also where ids repeat or are missing.
+    """
+    # Stored, as row numbers could differ when the table is computed again.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -52,6 +52,17 @@ def test_similar_groups_of_an_empty_table(spark):
     assert ngram_join.similar_groups(docs).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    near, other = " ".join(f"w{i}" for i in range(100)), "quite another text of seven words"
+    rows = [(7, near)] * 3 + [(5, near + " end"), (None, near), (8, other), (8, other), (8, "same id but new words here")]
+    rows += [(None, "a text without any id")] * 4 + [(3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = ngram_join.keep_one_of_each(docs).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (5, near + " end"), (8, other), (8, "same id but new words here"), (None, "a text without any id"),
+        (3, None), (3, None)]))
+
+
 def test_neighbours(spark, monkeypatch):
     draw = np.random.default_rng(2)
     rows = draw.normal(size=(3_000, 32))
