@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakegrid.llm.text import coded_words, map_batches, parts, slices
@@ -228,6 +228,15 @@ def _stars(links: DataFrame) -> DataFrame:
             .unionByName(stars.select(F.col("a").alias("id"), F.col("a").alias("centre")).distinct()))
 
 
+def _shared_keys(nodes: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of every first n-gram that several nodes have, and their number ``_rows``.
+
+    Counts are combined before the shuffle, and a join can split a key that very many nodes share.
+    """
+    keys = nodes.select("id", F.explode("firsts").alias("key"))
+    return keys.join(keys.groupBy("key").agg(F.count("*").alias("_rows")).where("_rows > 1"), "key")
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that links of at least ``percent`` Jaccard similarity connect.
 
@@ -264,9 +273,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("levels").alias("levels"),
              F.first("point").alias("point"), F.first("firsts").alias("firsts")), "shingle-nodes")
 
-    shared = (nodes.select("id", F.explode("firsts").alias("key"))
-              .withColumn("_rows", F.count("*").over(Window.partitionBy("key"))).where("_rows > 1"))
-    meeting = _with_cells(shared, F.ceil(F.col("_rows") / BLOCK_NODES)).drop("_rows")
+    meeting = _with_cells(_shared_keys(nodes), F.ceil(F.col("_rows") / BLOCK_NODES)).drop("_rows")
     meeting = (meeting.join(nodes.select("id", "n", "point", F.explode("levels").alias("level")), "id")
                .withColumn("key", F.xxhash64("key", "level")).drop("level"))
 

@@ -47,6 +47,15 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch):
         assert [(row.n_shingles, row.component_id) for row in rows] == brute_force_groups(texts, 4, 85)
 
 
+def test_common_keys_are_counted_without_gathering_them(spark, capsys):
+    nodes = spark.createDataFrame([(i, [1, 10 + i // 2, 100 + i]) for i in range(6)], "id long, firsts array<long>")
+    shared = ngram_join._shared_keys(nodes)
+    assert sorted((row.id, row.key, row._rows) for row in shared.collect()) == sorted(
+        [(i, 1, 6) for i in range(6)] + [(i, 10 + i // 2, 2) for i in range(6)])
+    shared.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_similar_groups_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.similar_groups(docs).count() == 0
