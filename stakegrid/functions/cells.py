@@ -58,10 +58,11 @@ def cell_to_long(v: Column) -> Column:
 def parse_json(text: str) -> Column:
     """The value of a text that is one JSON document and nothing else; null for any other text.
 
-    Spark's parser ignores what follows the first value.  Inside brackets and inside an
-    object, anything that follows makes at least one of the two invalid or adds an element.
+    Spark's parser ignores what follows the first value.  So the text is parsed as the first
+    of two list elements, and the second, the text's own hash, has to be found in its place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"t":'), F.col(text), F.lit("}")))
-    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(alone & named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    own_hash = F.xxhash64(text)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), own_hash, F.lit("]"))),
+                             "$", "array<variant>")
+    alone = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "bigint") == own_hash)
+    return F.when(alone, F.get(pair, 0))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakegrid.operators import analysis, graph
+from stakegrid.operators import analysis, graph, ownership, panel_versions
 from stakegrid.operators.progress import PANEL_NAME_PATTERN
 from stakegrid.operators.quality import current_panel_files
 from stakegrid.operators.replies import parse_file_names
 from stakegrid.plans.reply_jobs import formatted_panel, panel_for_model
 from stakegrid.plans.store import append_replies, read_panels, read_replies, write_panels
-from stakegrid.schemas import DEFAULT_MODEL, OWNERSHIP_NAMES, PANEL_COLUMNS
+from stakegrid.schemas import CHEAPER_MODEL, DEFAULT_MODEL, OWNERSHIP_NAMES, PANEL_COLUMNS, PREFERRED_COUNTRY
 from stakegrid.session import work_dir
 from stakegrid.sources import csv_files, stata
 from stakegrid.sources.tables import Tables
@@ -76,9 +76,7 @@ def stored_panel_rows(spark: SparkSession, folder: str) -> DataFrame:
     keyed = files.select("file_id", "body",
                          F.regexp_extract("file_name", PANEL_NAME_PATTERN, 1).alias("_id"),
                          F.regexp_extract("file_name", PANEL_NAME_PATTERN, 2).alias("model"))
-    rows = csv_files.typed_panel_rows(keyed, "file_id")
-    return (rows.join(keyed.select("file_id", "_id", "model"), "file_id")
-            .withColumn("BVD_ID", F.col("_id")).drop("_id"))
+    return csv_files.typed_panel_rows(keyed, "_id", "model").withColumn("BVD_ID", F.col("_id")).drop("_id")
 
 
 def panel_sink(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -150,3 +148,30 @@ def guo_register_check(spark: SparkSession, folder: str) -> DataFrame:
     chains = graph.ultimate_owner_chains(Tables(spark, folder).control_years)
     return analysis.guo_register_check(panel_for_model(spark, folder), chains)
 
+
+
+def panel_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What the newest version of each rewritten panel file changed."""
+    t = Tables(spark, folder)
+    return panel_versions.panel_diff(t.panel_files, t.refreshed_panels)
+
+
+def complete_owner_panel(spark: SparkSession, folder: str, model: str = DEFAULT_MODEL, out: str | None = None) -> DataFrame:
+    """Store the owners of every register company in every panel year and return them."""
+    t = Tables(spark, folder)
+    out = out or work_dir(spark, "owner-panel")
+    ownership.complete_owner_panel(t.firm_years, t.control_years, panel_for_model(spark, folder, model)) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def ownership_takeovers(spark: SparkSession, folder: str, model: str = DEFAULT_MODEL,
+                        home: str = PREFERRED_COUNTRY) -> DataFrame:
+    """The years in which companies passed between home hands, foreign hands and no owner."""
+    return ownership.ownership_takeovers(panel_for_model(spark, folder, model), home)
+
+
+def model_agreement(spark: SparkSession, folder: str, model_a: str = DEFAULT_MODEL,
+                    model_b: str = CHEAPER_MODEL) -> DataFrame:
+    """Whether two models name the same owners, per company and year."""
+    return ownership.model_agreement(formatted_panel(spark, folder), model_a, model_b)

@@ -56,6 +56,12 @@ PANEL_FILES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+REFRESHED_PANELS = T.StructType([
+    *PANEL_FILES.fields,
+    T.StructField("run_id", T.StringType()),
+    T.StructField("model_version", T.StringType()),
+])
+
 REFRESH_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("bvd_id", T.StringType()),
@@ -91,6 +97,7 @@ TABLE_SCHEMAS = {
     "ownership_names": OWNERSHIP_NAMES,
     "response_log": RESPONSE_LOG,
     "panel_files": PANEL_FILES,
+    "refreshed_panels": REFRESHED_PANELS,
     "refresh_requests": REFRESH_REQUESTS,
     "model_rates": MODEL_RATES,
     "call_log": CALL_LOG,
@@ -98,6 +105,12 @@ TABLE_SCHEMAS = {
 
 # The model used when a request or a run names none.
 DEFAULT_MODEL = "gpt-5"
+# The model that is compared with it by default.
+CHEAPER_MODEL = "gpt-5-mini"
+
+# What one run may spend on calls (50 dollars), and the failures after which a company is given up.
+RUN_BUDGET_NANO = 50_000_000_000
+MOST_ATTEMPTS = 3
 
 # Reply stages, in the order a company passes through them.
 STAGE_RESEARCH = "websearch"

@@ -13,10 +13,11 @@ import io
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stakegrid.functions.cleaning import csv_na_to_null, text_to_whole_number
 from stakegrid.schemas import PANEL_COLUMNS, PANEL_LONG_COLUMNS
@@ -34,39 +35,40 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
-_RECORD_SCHEMA = T.StructType([
+_RECORD_FIELDS = [
     T.StructField("line", T.LongType()),
     T.StructField("header", T.ArrayType(T.StringType())),
     T.StructField("fields", T.ArrayType(T.StringType())),
-])
+]
 
 
-def _split_records(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Split each CSV text into data records; blank lines are skipped."""
+def _split_records(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Split each CSV text into data records beside its file's other columns; blank lines are skipped."""
     csv.field_size_limit(sys.maxsize)  # the module refuses fields over 131,072 characters otherwise
     for batch in batches:
-        keys, lines, headers, fields = [], [], [], []
-        for k, body in zip(batch[key], batch["body"]):
-            if body is None:
-                continue
-            records = (r for r in csv.reader(io.StringIO(body, newline="")) if r)
+        files, lines, headers, fields = [], [], [], []
+        for row, body in enumerate(batch["body"].to_pylist()):
+            records = (r for r in csv.reader(io.StringIO(body or "", newline="")) if r)
             header = next(records, None)
-            if header is None:
-                continue
             for n, record in enumerate(records, start=1):
-                keys.append(k)
+                files.append(row)
                 lines.append(n)
                 headers.append(header)
                 fields.append(record)
-        if keys:
-            yield pd.DataFrame({key: keys, "line": lines, "header": headers, "fields": fields})
+        kept = batch.drop_columns(["body"]).take(pa.array(files, pa.int64()))
+        yield pa.RecordBatch.from_arrays(
+            [*kept.columns, *[pa.array(column, field.type) for column, field in
+                              zip((lines, headers, fields), list(schema)[-len(_RECORD_FIELDS):])]], schema=schema)
 
 
-def csv_records(files: DataFrame, key: str) -> DataFrame:
-    """One row per data record of each ``body`` text: ``key``, ``line`` (1-based), ``header``, ``fields``."""
-    key_field = files.schema[key]
-    schema = T.StructType([key_field, *_RECORD_SCHEMA.fields])
-    return files.select(key, "body").mapInPandas(lambda it: _split_records(it, key), schema)
+def csv_records(files: DataFrame, *columns: str) -> DataFrame:
+    """One row per data record of each ``body`` text.
+
+    Carries the given columns of its file, then ``line`` (1-based), ``header`` and ``fields``.
+    """
+    schema = T.StructType([*[files.schema[c] for c in columns], *_RECORD_FIELDS])
+    arrow_schema = to_arrow_schema(schema)
+    return files.select(*columns, "body").mapInArrow(lambda it: _split_records(it, arrow_schema), schema)
 
 
 def align_by_header(records: DataFrame, columns=PANEL_COLUMNS) -> DataFrame:
@@ -83,12 +85,13 @@ def panel_union(current_files: DataFrame, key: str = "file_name") -> DataFrame:
     return aligned.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in PANEL_COLUMNS})
 
 
-def typed_panel_rows(current_files: DataFrame, key: str = "file_id") -> DataFrame:
+def typed_panel_rows(files: DataFrame, *columns: str) -> DataFrame:
     """Rows of every file, aligned by header, missing-value tokens null, integers as bigint.
 
-    Integers written as ``1993.0`` by older writers are read as 1993.
+    Integers written as ``1993.0`` by older writers are read as 1993.  Each row carries the
+    given columns of its file (``file_id`` if none is given); their names must differ from the panel's.
     """
-    aligned = align_by_header(csv_records(current_files, key))
+    aligned = align_by_header(csv_records(files, *(columns or ("file_id",))))
     cleaned = aligned.withColumns({c: csv_na_to_null(F.col(c)) for c in PANEL_COLUMNS})
     return cleaned.withColumns({c: text_to_whole_number(F.col(c)) for c in PANEL_LONG_COLUMNS})
 
