@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakegrid.llm import (
-    bpe, hilbert_shards, html_text, mixing, ngram_join, permutation_index, quality_gam, quality_rules,
+    bpe, decontamination, hilbert_shards, html_text, mixing, ngram_join, permutation_index, quality_gam, quality_rules,
     secrets, token_files,
 )
 from stakegrid.session import work_dir
@@ -88,3 +88,15 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share 85 % of their four-word sequences."""
     return ngram_join.similar_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the documents that repeat ten words in a row of a benchmark item."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_tests(docs, _table(spark, folder, "benchmark"), keep=["doc_id"])
+    items = F.array_sort(F.transform(decontamination.found_items(), lambda item: item.cast("string")))
+    hit = found.select("doc_id", F.col("matches")[0]["n_words"].alias("n_words"),
+                       decontamination.covered_words().alias("n_hit"), items.alias("items"))
+    return hit.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                      F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                      (F.col("n_hit") > 0).alias("contaminated"))

@@ -53,6 +53,14 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield from parts(batch, size)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it, whatever the case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]],
                 schema: str) -> DataFrame:
     """Apply a function to every record batch of ``df``.
