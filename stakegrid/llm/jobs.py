@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stakegrid.llm import (
     bpe, decontamination, hilbert_shards, html_text, mixing, ngram_join, permutation_index, quality_gam, quality_rules,
-    secrets, token_files,
+    secrets, token_files, whitening,
 )
+from stakegrid.llm import hard_negatives as negatives
 from stakegrid.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -100,3 +101,24 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return hit.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                       (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine hard negatives for every vector whose id is divisible by 50.
+
+    Every seventh id counts with the next of the ten labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").withColumn("label", label)
+    return negatives.mine_hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all vectors along their 16 strongest directions."""
+    points = whitening.grid_points(_table(spark, folder, "embeddings"))
+    fitted = whitening.fit_whitening(points)
+    rows = whitening.whitened_rows(points, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, fitted.explained.tolist() if fitted else [])).cast("array<double>")
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count if fitted else 0).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                       F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"))
