@@ -33,6 +33,23 @@ NEED = (np.searchsorted(LIMITS, np.arange(1 << 16, dtype=np.uint64), side="right
 BLOCK_IDS = 1 << 17
 
 
+# No word reaches from one lane of values into the next, so all lanes are walked through at once.
+LANE = 1_024
+
+
+def _word_starts(selector: np.ndarray) -> np.ndarray:
+    """The places where words begin, given the selector that a word at each place would have."""
+    following = np.append(np.arange(len(selector)) + COUNTS[selector], len(selector))
+    at = np.arange(0, len(selector), LANE)
+    ends = np.minimum(at + LANE, len(selector))
+    starts = np.zeros(len(selector), dtype=bool)
+    while len(at):
+        starts[at] = True
+        at = following[at]
+        at, ends = at[at < ends], ends[at < ends]
+    return np.flatnonzero(starts)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Code unsigned 64-bit integers as Simple-8b words."""
     values = np.ascontiguousarray(values, dtype=np.uint64)
@@ -42,6 +59,7 @@ def pack(values: np.ndarray) -> bytes:
             else (np.searchsorted(LIMITS, values, side="right") + 1).astype(np.uint8))
     escapes = values[need == 16]
     selector = np.where(need == 16, 0, 15).astype(np.uint8)
+    place = np.arange(size) % LANE
     widest, span = need, 1  # widest[i]: the largest need among the span values from i on
     for s in range(14, 0, -1):
         count = int(COUNTS[s])
@@ -51,13 +69,8 @@ def pack(values: np.ndarray) -> bytes:
             widest = np.maximum(widest[:-span], widest[span:])
             span *= 2
         over = widest if span == count else np.maximum(widest[:size - count + 1], widest[count - span:])
-        selector[:size - count + 1][over <= s] = s
-    following = (np.arange(size) + COUNTS[selector]).tolist()
-    starts, at = [], 0
-    while at < size:
-        starts.append(at)
-        at = following[at]
-    starts = np.array(starts, dtype=np.int64)
+        selector[:size - count + 1][(over <= s) & (place[:size - count + 1] <= LANE - count)] = s
+    starts = _word_starts(selector)
     chosen = selector[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s in np.unique(chosen):
