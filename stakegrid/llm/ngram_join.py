@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakegrid.llm.text import coded_words, map_batches, parts, slices
+from stakegrid.llm.text import coded_words, free_name, map_batches, parts, slices
 from stakegrid.operators.graph import component_stars
 from stakegrid.session import materialize
 
@@ -229,12 +229,18 @@ def _stars(links: DataFrame) -> DataFrame:
 
 
 def _shared_keys(nodes: DataFrame) -> DataFrame:
-    """``id`` and ``key`` of every first n-gram that several nodes have, and their number ``_rows``.
+    """``id`` and ``key`` of first n-grams that several nodes have, and their number ``_rows``.
 
-    Counts are combined before the shuffle, and a join can split a key that very many nodes share.
+    Near copies share many n-grams that nobody else has.  They need to meet only once, so one
+    n-gram stands for all that exactly the same nodes share.  Counts and fingerprints of the
+    nodes are combined before the shuffle, and a join can split a key that very many share.
     """
     keys = nodes.select("id", F.explode("firsts").alias("key"))
-    return keys.join(keys.groupBy("key").agg(F.count("*").alias("_rows")).where("_rows > 1"), "key")
+    repeated = keys.groupBy("key").agg(F.count("*").alias("_rows")).where("_rows > 1")
+    shared = materialize(keys.join(repeated, "key"), "shared-shingles")
+    prints = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"_print{seed}") for seed in (1, 2)]
+    groups = shared.groupBy("key", "_rows").agg(*prints).groupBy("_rows", "_print1", "_print2").agg(F.min("key").alias("key"))
+    return shared.join(groups.select("key"), "key")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -318,13 +324,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group, all columns unchanged.
 
-    That is the row with the smallest id; rows without an id come last.  Every row counts
-    as a document of its own, also where ids repeat or are missing.
+    That is the row with the smallest id; rows without an id come last.  Of rows that repeat id and
+    text, one stays.  All rows without words stay.
     """
-    # Stored, as row numbers could differ when the table is computed again.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(first).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    # Id and text name a row, so that the texts need not be stored again with numbers of their own.
+    name = free_name(docs, "row_name")
+    named = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    groups = similar_groups(named.select(F.col(name).alias("doc_id"), "text"), words, percent)
+    ids = named.select(F.col(name).alias("name"), F.col("doc_id").alias("id")).distinct()
+    found = (groups.groupBy(F.col("doc_id").alias("name"), "component_id", "n_shingles").agg(F.count("*").alias("copies"))
+             .join(ids, "name"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "name", "copies", "n_shingles")).alias("first")
+    kept = materialize(found.groupBy("component_id").agg(first)
+                       .select(F.col("first.name").alias(name), (F.expr("first.copies > 1 and first.n_shingles > 0")).alias("repeated")),
+                       "kept-documents")
+    single = named.join(kept.where("not repeated").select(name), name, "left_semi")
+    repeated = named.join(kept.where("repeated").select(name), name, "left_semi").dropDuplicates([name])
+    return single.unionByName(repeated).select(docs.columns)
