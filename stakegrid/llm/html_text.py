@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from stakegrid.llm.text import map_batches
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+# A quote opens a value only after an equals sign; elsewhere in a tag it is a character like others.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.DOTALL)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -39,11 +40,12 @@ DENSE_SHARE = 0.5
 SIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "svg", "canvas", "dialog", "object", "head"}
 # Unlike the others of them, these can be wrapped around a whole page.
 WRAPPERS = {"form", "dialog"}
-SIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-              "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu",
-              "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related", "replies",
+COMMENT_NAMES = {"comment", "comments", "comment-list", "comments-area", "disqus", "replies"}
+SIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
+              "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "menu",
+              "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related",
               "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-              "comment-list", "comments-area", "cookie-banner", "cookie-notice", "main-navigation", "nav-menu",
+              "cookie-banner", "cookie-notice", "main-navigation", "nav-menu",
               "page-footer", "related-posts", "share-buttons", "site-footer", "site-header", "social-links"}
 
 
@@ -52,6 +54,7 @@ class Node:
     tag: str
     parent: Node | None
     side: bool
+    comment: bool = False
     parts: list[Node | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -61,17 +64,21 @@ class Node:
     density_sum: float = 0.0
 
 
-def _is_side(tag: str, attributes: str, parent: Node) -> bool:
+def _names(attributes: str) -> set[str]:
+    """The whole names in class, id and role."""
+    if "=" not in attributes:
+        return set()
+    return {name for names in NAMES.findall(attributes) for name in names.strip("\"'").lower().split()}
+
+
+def _is_side(tag: str, names: set[str], parent: Node) -> bool:
     if tag in SIDE_TAGS:
         return True
     if tag == "header":
         while parent and parent.tag not in LANDMARKS:
             parent = parent.parent
         return parent is None  # the head of the page, not of the article
-    if tag in LANDMARKS or tag == "body" or "=" not in attributes:
-        return False
-    found = {name for names in NAMES.findall(attributes) for name in names.strip("\"'").lower().split()}
-    return not found.isdisjoint(SIDE_NAMES)
+    return tag not in LANDMARKS and tag != "body" and not names.isdisjoint(SIDE_NAMES)
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -110,7 +117,10 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 node = node.parent
             if node.tag in closed:
                 current = node.parent
-        node = Node(tag, current, _is_side(tag, match[3], current))
+        names = _names(match[3])
+        # Readers' comments can be articles of their own, and what they hold is never the page's article.
+        comment = current.comment or (tag != "body" and not names.isdisjoint(COMMENT_NAMES))
+        node = Node(tag, current, comment or _is_side(tag, names, current), comment)
         current.parts.append(node)
         nodes.append(node)
         if tag not in EMPTY:
@@ -125,8 +135,8 @@ def show_wrappers(nodes: list[Node]) -> None:
 
     They stay marked where a landmark elsewhere on the page holds the article.
     """
-    wrappers = [node for node in nodes if node.side and node.tag not in SIDE_TAGS - WRAPPERS]
-    landmarks = [node for node in nodes if node.tag in LANDMARKS]
+    wrappers = [node for node in nodes if node.side and not node.comment and node.tag not in SIDE_TAGS - WRAPPERS]
+    landmarks = [node for node in nodes if node.tag in LANDMARKS and not node.comment]
     if not wrappers:
         return
 
@@ -226,13 +236,13 @@ def main_text(page: str | None) -> str:
     densest = max(shown, key=lambda node: node.density_sum, default=body)
     if not densest.density_sum:
         densest = body
-    # A landmark says itself where the article begins and ends.
-    chosen, node = None, densest
+    # The article lies within a landmark, if one holds its densest part.
+    limit, node = body, densest
     while node:
         if node.tag in LANDMARKS:
-            chosen = node
+            limit = node
         node = node.parent
-    return "\n".join(_blocks(chosen or _widened(densest, body, shown)))
+    return "\n".join(_blocks(_widened(densest, limit, shown)))
 
 
 def _blocks(top: Node) -> list[str]:
