@@ -3,8 +3,8 @@
 The language-model client is supplied by the user as a factory that is
 pickled to the executors; each task builds one client and sends its rows'
 requests one by one.  Credentials belong inside the factory (read on the
-executor), never in a column.  Calls are paid, so a job stores every reply
-as soon as the call action ends and never evaluates the calling plan twice.
+executor), never in a column.  Calls are paid, so the task saves every reply
+in a journal before it makes the next call.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stakegrid.operators.journal import Journal
 from stakegrid.operators.master import build_master, company_context_json
 from stakegrid.operators.names import first_company_names
 from stakegrid.operators.progress import pending_companies
@@ -134,37 +135,43 @@ def structure_requests_for(companies: DataFrame, firm_years: DataFrame, control_
 
 
 def _call_partition(batches: Iterator[pd.DataFrame], client_factory: Callable[[], ModelClient],
-                    stage: str) -> Iterator[pd.DataFrame]:
-    client = None
+                    stage: str, journal_dir: str) -> Iterator[pd.DataFrame]:
+    client, journal = None, Journal(journal_dir)
     tool = TOOLS[stage]
     for batch in batches:
         out = []
         for bvd_id, model, prompt in zip(batch["BVD_ID"], batch["model"], batch["prompt"]):
             started = time.monotonic()
-            response, error = None, None
-            try:
-                if client is None:
-                    client = client_factory()
-                reply = client.respond(model, prompt, tool)
+            reply, error = journal.find(bvd_id, model, stage, prompt), None
+            if reply is None:
+                try:
+                    if client is None:
+                        client = client_factory()
+                    answer = client.respond(model, prompt, tool)
+                except Exception as err:
+                    error = f"{type(err).__name__}: {err}"
                 saved = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                response = json.dumps({"timestamp": saved.isoformat(), "response": reply}, indent=4)
-            except Exception as err:
-                saved = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                error = f"{type(err).__name__}: {err}"
-            out.append((bvd_id, model, stage, saved, response, time.monotonic() - started, error))
+                reply = {"BVD_ID": bvd_id, "model": model, "stage": stage, "saved_at": saved.isoformat(timespec="microseconds"),
+                         "response": None, "elapsed_s": time.monotonic() - started}
+                if error is None:
+                    reply["response"] = json.dumps({"timestamp": saved.isoformat(), "response": answer}, indent=4)
+                    # An answer is paid for: it is saved before the next call.
+                    journal.save(reply, bvd_id, model, stage, prompt)
+            out.append(reply | {"saved_at": dt.datetime.fromisoformat(reply["saved_at"]), "error": error})
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in CALL_RESULT.fields])
 
 
-def call_model(requests: DataFrame, client_factory: Callable[[], ModelClient], stage: str,
+def call_model(requests: DataFrame, client_factory: Callable[[], ModelClient], stage: str, journal_dir: str,
                parallelism: int | None = None) -> DataFrame:
     """Send each request (``BVD_ID``, ``model``, ``prompt``) to the model; one row per call.
 
-    ``parallelism`` partitions cap how many calls run at once.  The result is
-    lazy and makes paid calls on every action: store it once and read it back.
-    A failed call has ``error`` set and no ``response``.
+    ``parallelism`` partitions cap how many calls run at once.  Replies are saved one by one below
+    ``journal_dir``, which all machines share; a request answered there is not sent again, so the
+    result can be computed again without paying twice.  A failed call has ``error`` set and no
+    ``response``, and is sent again.
     """
     spark = requests.sparkSession
     k = parallelism or spark.sparkContext.defaultParallelism
     return (requests.select("BVD_ID", "model", "prompt").repartition(k, "BVD_ID")
-            .mapInPandas(lambda it: _call_partition(it, client_factory, stage), CALL_RESULT))
+            .mapInPandas(lambda it: _call_partition(it, client_factory, stage, journal_dir), CALL_RESULT))

@@ -13,12 +13,11 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stakegrid.session import local_path
+from stakegrid.session import file_system
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
                                 T.StructField("rows", T.LongType())])
@@ -26,15 +25,6 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
 FIXED_WIDTH_BYTES = 2045
 
 
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system that a path or URI names, and the path in it; an error if it is unknown."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), os.path.abspath(local_path(folder))
-    if "://" in folder:
-        return fs.FileSystem.from_uri(folder)
-    return fs.LocalFileSystem(), os.path.abspath(folder)
-
-
 def _decode(batches: Iterator[pd.DataFrame], schema: T.StructType) -> Iterator[pd.DataFrame]:
     longs = [f.name for f in schema.fields if isinstance(f.dataType, T.LongType)]
     names = [f.name for f in schema.fields if f.name not in ("src_file", "src_pos")]

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import os
 import sys
+import tempfile
 
 import pytest
 from pyspark import cloudpickle
@@ -112,24 +114,67 @@ def test_incremental_run_resumes_and_repeats_no_calls(spark, scratch):
     assert stored == 2
 
 
-def test_a_stopped_run_keeps_the_waves_it_stored(spark, scratch, monkeypatch):
+class CountedModel(TinyModel):
+    """Leaves a file for each answer; kills its own process before a task's fourth call until told otherwise."""
+
+    def __init__(self, folder, kills):
+        self.folder, self.kills, self.answers = folder, kills, 0
+
+    def respond(self, model, prompt, tool):
+        if self.kills and self.answers == 3:
+            os._exit(1)
+        if prompt == "C5":
+            raise TimeoutError("made-up timeout for the test")
+        self.answers += 1
+        with open(f"{self.folder}/{prompt}-{os.getpid()}-{self.answers}", "w"):
+            return super().respond(model, prompt, tool)
+
+
+def test_a_killed_run_pays_no_answer_twice(spark, scratch):
     ids = [f"C{i}" for i in range(12)]
-    requests = spark.createDataFrame([(i, "gpt-5", "made-up prompt") for i in ids],
-                                     "BVD_ID string, model string, prompt string")
-    state = enrich_jobs.RunState(spark, scratch, f"{scratch}/state")
-    store, stored = enrich_jobs.append_replies, []
+    requests = spark.createDataFrame([(i, "gpt-5", i) for i in ids], "BVD_ID string, model string, prompt string")
+    answers, state_dir = tempfile.mkdtemp(), f"{scratch}/state"
+    state = enrich_jobs.RunState(spark, scratch, state_dir)
+    with pytest.raises(Exception, match="exited|crashed"):
+        enrich_jobs.run_stage(state, requests, lambda: CountedModel(answers, True), "websearch", 1)
+    assert len(os.listdir(answers)) == 3
+    # The next run takes the saved replies over and asks only for the others.
+    state = enrich_jobs.RunState(spark, scratch, state_dir)
+    stored = enrich_jobs.read_replies(spark, state.replies_path)
+    assert stored.count() == 3
+    rest = requests.join(stored, "BVD_ID", "left_anti")
+    attempts = enrich_jobs.run_stage(state, rest, lambda: CountedModel(answers, False), "websearch", 2).collect()
+    assert len(attempts) == 9 and [r.BVD_ID for r in attempts if r.error] == ["C5"]
+    assert sorted(name.split("-")[0] for name in os.listdir(answers)) == sorted(set(ids) - {"C5"})
+    assert enrich_jobs.read_replies(spark, state.replies_path).count() == 11
+    assert state.call_log().count() == 1
+
+
+def test_a_repeated_task_reads_its_saved_replies(spark, scratch):
+    requests = spark.createDataFrame([(f"C{i}", "gpt-5", f"C{i}") for i in range(4)], "BVD_ID string, model string, prompt string")
+    answers = tempfile.mkdtemp()
+    calls = enrich_jobs.enrich.call_model(requests, lambda: CountedModel(answers, False), "websearch", f"{scratch}/journal", 2)
+    once, again = ({(r.BVD_ID, r.saved_at, r.response) for r in calls.collect()} for _ in range(2))
+    assert once == again and len(os.listdir(answers)) == 4
+
+
+class FailingModel(TinyModel):
+    def respond(self, model, prompt, tool):
+        if '"Name A"' in prompt:
+            raise TimeoutError("made-up timeout for the test")
+        return super().respond(model, prompt, tool)
 
-    def stop_after_the_first(replies, path):
-        if stored:
-            raise InterruptedError("made-up stop for the test")
-        store(replies, path)
-        stored.extend(row.BVD_ID for row in replies.select("BVD_ID").collect())
 
-    monkeypatch.setattr(enrich_jobs, "append_replies", stop_after_the_first)
-    with pytest.raises(InterruptedError):
-        enrich_jobs.run_stage(state, requests, TinyModel, "websearch", 2, wave_calls=4)
-    kept = {row.BVD_ID for row in enrich_jobs.read_replies(spark, state.replies_path).collect()}
-    assert kept == set(stored) and 0 < len(kept) < len(ids)
+def test_companies_that_keep_failing_are_passed_over(spark, scratch):
+    folder = f"{scratch}/tables"
+    firms(spark, ["A", "B"]).write.parquet(f"{folder}/firm_years.parquet")
+    for name, schema in {"control_years": CONTROL_YEARS, "ownership_names": OWNERSHIP_NAMES, "panel_files": PANEL_FILES,
+                         "response_log": RESPONSE_LOG}.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    chosen = [[r.BVD_ID for r in enrich_jobs.incremental_run(
+        spark, folder, FailingModel, f"{scratch}/state", limit=1, parallelism=1, attempts=2).collect()] for _ in range(4)]
+    assert chosen == [["A"], ["A"], ["B"], []]
+    assert [r.BVD_ID for r in spark.read.parquet(f"{scratch}/state/given_up").collect()] == ["A"]
 
 
 def test_rejected_reply_is_called_again(spark, scratch):
@@ -150,3 +195,13 @@ def test_rejected_reply_is_called_again(spark, scratch):
                                             ("B", "gpt-5", "websearch", "not_saved", at, 2)]
     done = enrich_jobs.incremental_run(spark, folder, TinyModel, f"{scratch}/state", limit=1, parallelism=2).collect()
     assert [(row.BVD_ID, row.calls, row.panel_rows) for row in done] == [("A", 1, 1)]
+
+
+def test_budget_run_calls_only_what_the_plan_marks(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    plan = {r.BVD_ID: r for r in progress_jobs.budget_run_plan(spark, folder, budget_nano=1_000_000_000).collect()}
+    report = enrich_jobs.budget_run(spark, folder, TinyModel, f"{scratch}/state", budget_nano=1_000_000_000, parallelism=2)
+    calls = {r.BVD_ID: r.calls for r in report.collect()}
+    assert {i for i, n in calls.items() if n} == {i for i, r in plan.items() if r.decision == "call"} != set()
+    assert all(n <= len(plan[i].stages) for i, n in calls.items())
+    assert {r.decision for r in plan.values()} >= {"call", "later"}
