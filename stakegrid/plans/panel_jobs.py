@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakegrid.operators import analysis, graph, ownership, panel_versions
+from stakegrid.operators import analysis, graph, owners, ownership, panel_versions
 from stakegrid.operators.progress import PANEL_NAME_PATTERN
 from stakegrid.operators.quality import current_panel_files
 from stakegrid.operators.replies import parse_file_names
 from stakegrid.plans.reply_jobs import formatted_panel, panel_for_model
 from stakegrid.plans.store import append_replies, read_panels, read_replies, write_panels
 from stakegrid.schemas import CHEAPER_MODEL, DEFAULT_MODEL, OWNERSHIP_NAMES, PANEL_COLUMNS, PREFERRED_COUNTRY
-from stakegrid.session import work_dir
+from stakegrid.session import materialize, work_dir
 from stakegrid.sources import csv_files, stata
 from stakegrid.sources.tables import Tables
 
@@ -175,3 +175,11 @@ def model_agreement(spark: SparkSession, folder: str, model_a: str = DEFAULT_MOD
                     model_b: str = CHEAPER_MODEL) -> DataFrame:
     """Whether two models name the same owners, per company and year."""
     return ownership.model_agreement(formatted_panel(spark, folder), model_a, model_b)
+
+
+def owner_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every owner in the formatted panels of all models, with what it owned and when."""
+    t = Tables(spark, folder)
+    # Stored, as both the names and their holdings are read from it.
+    panel = materialize(formatted_panel(spark, folder).select("BVD_ID", "year", "parent_company_name_orbis", "GUO"), "owners")
+    return owners.owner_holdings(panel, t.ownership_names, t.control_years)
