@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakegrid.llm.text import free_name
 from stakegrid.session import materialize
 
 BITS = 5
@@ -96,13 +97,17 @@ def shard_in_curve_order(df: DataFrame, dimensions: Sequence[str], key: str, sha
 
     Adds ``shard`` from 0 and ``slot``, the gapless place of a row in its shard from 0.
     ``key`` orders the rows of one cell; rows that are equal in it as well get their
-    places in no fixed order.  Nulls come first.  An empty table stays empty.  The rows
-    are written once, as files that each hold a short piece of the curve.
+    places in no fixed order.  Nulls come first.  An empty table stays empty.  Columns that are
+    already called ``shard`` or ``slot`` are replaced, all others stay.  The rows are written
+    once, as files that each hold a short piece of the curve.
     """
     index = hilbert_index(grid_steps(df, dimensions))
-    placed = (df.withColumn("_curve", index).repartitionByRange("_curve", key)
-              .sortWithinPartitions("_curve", key)
-              .withColumn("_row", F.monotonically_increasing_id()))
+    # The row travels as one value, so that its columns can have any names.
+    kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
+    whole, curve, tie = (free_name(df, name) for name in ("whole", "curve", "tie"))
+    placed = (df.select(F.struct(*kept).alias(whole), index.alias(curve), F.col(key).alias(tie))
+              .repartitionByRange(curve, tie).sortWithinPartitions(curve, tie)
+              .select(F.col(whole).alias("whole"), F.monotonically_increasing_id().alias("_row")))
     stored = materialize(placed, "hilbert-shards")
     # The upper bits of that id number the written partition, the lower 33 the row in it.
     part, row = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
@@ -117,8 +122,7 @@ def shard_in_curve_order(df: DataFrame, dimensions: Sequence[str], key: str, sha
     start = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
     return (stored.withColumn("_part", part).join(F.broadcast(offsets), "_part")
             .withColumn("_place", place).withColumn("shard", shard)
-            .withColumn("slot", F.col("_place") - start).withColumn("shard", F.col("shard").cast("int"))
-            .drop("_part", "_curve", "_row", "_offset", "_total", "_place"))
+            .select("whole.*", F.col("shard").cast("int").alias("shard"), (F.col("_place") - start).alias("slot")))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

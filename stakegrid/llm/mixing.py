@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakegrid.llm.text import coded_words, map_batches, parts
+from stakegrid.llm.text import coded_words, free_name, map_batches, parts
 from stakegrid.session import materialize
 
 TEXTS_PER_DOMAIN = 1_000
@@ -203,5 +203,6 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         rates = np.concatenate([mix.rates(mix.classifier.posteriors(part)[1]) for part in parts(texts)])
         return pa.array(_copies(rates, draws.to_numpy(zero_copy_only=False)), pa.int32())
 
-    repeated = docs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies("text", _draw()))))
-    return repeated.drop("_copy")
+    copy = free_name(docs, "copy")
+    repeated = docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies("text", _draw()))))
+    return repeated.drop(copy)

@@ -1,13 +1,15 @@
 """Operators over a whole corpus against brute force: similarity, neighbours, curve order and mixing."""
 
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stakegrid.llm import hilbert_shards, mixing, ngram_join, permutation_index
+from stakegrid.llm import hilbert_shards, jobs, mixing, ngram_join, permutation_index
 
 
 def made_up_texts():
@@ -151,3 +153,17 @@ def test_rare_domains_and_repeated_texts_are_learned(spark):
     assert list(odds.argmax(axis=1)) == [0, 1, 2]
     with pytest.raises(ValueError, match="unknown domains"):
         mixing.fit_mix(docs, weights={"a": 1, "d": 1})
+
+
+def test_shards_keep_columns_of_any_name(spark, data_dir):
+    """Sizes, checksums and the equal row counts of all documents, and helper names as columns of the input."""
+    docs = {row.doc_id: (row.text or "").encode() for row in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect()}
+    rows = jobs.document_shards(spark, f"{data_dir}/sf0.01").collect()
+    assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {i: (len(t) + 16, zlib.crc32(t)) for i, t in docs.items()}
+    places = Counter(row.shard for row in rows)
+    assert set(places) == set(range(40)) and max(places.values()) - min(places.values()) <= 1
+    assert {(row.shard, row.slot) for row in rows} == {(shard, i) for shard, n in places.items() for i in range(n)}
+    named = spark.range(50).select("id", *[(F.col("id") * 2).alias(name) for name in ("_row", "_curve", "_part", "whole", "curve", "slot")])
+    cut = hilbert_shards.shard_in_curve_order(named, ["_row", "whole"], "id", 4)
+    assert cut.columns == ["id", "_row", "_curve", "_part", "whole", "curve", "shard", "slot"]
+    assert all(r._row == r._curve == r._part == r.whole == r.curve == 2 * r.id for r in cut.collect())
