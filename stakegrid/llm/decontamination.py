@@ -216,14 +216,16 @@ def find_tests(docs: DataFrame, tests: DataFrame, window: int = WINDOW_WORDS, pa
     spark, found, parts = docs.sparkSession, docs, []
     keep = [c for c in (docs.columns if keep is None else keep) if c != matches]
     for item_ids, texts in _test_parts(tests, part_bytes):
-        shared = spark.sparkContext.broadcast(test_suffixes(item_ids, texts, window))
+        # A plain tuple, so that workers can read it without the package.
+        shared = spark.sparkContext.broadcast(tuple(test_suffixes(item_ids, texts, window)))
         parts.append(free_name(found, f"part_{len(parts)}"))
         schema = StructType.fromDDL(f"`{parts[-1]}` {MATCH}")
         schema = StructType([*found.schema.fields, *schema.fields])
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared, schema=to_arrow_schema(schema)) -> Iterator[pa.RecordBatch]:
+            suffixes = TestSuffixes(*shared.value)
             for batch in slices(batches):
-                own = match_shard(batch["text"], shared.value, window)
+                own = match_shard(batch["text"], suffixes, window)
                 ends = np.searchsorted(own.texts, np.arange(len(batch) + 1))
                 items = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own.items, pa.int64()))
                 row = pa.StructArray.from_arrays([pa.array(np.diff(own.ends), pa.int64()), _passages(own), items],
