@@ -11,6 +11,7 @@ from stakegrid.operators.progress import company_ids, panel_names
 from stakegrid.operators.quality import with_failure_reason
 from stakegrid.operators.replies import latest_responses, parse_file_names
 from stakegrid.schemas import STAGE_RESEARCH, STAGE_STRUCTURE
+from stakegrid.session import materialize
 
 KEYS = ["BVD_ID", "model", "stage"]
 
@@ -49,7 +50,8 @@ def call_retry_plan(firm_years: DataFrame, response_log: DataFrame, panel_files:
     A stage is open when a call or a reply of it failed and its newest reply is missing or
     rejected.  Research comes before structuring.  Companies never called give no row.
     """
-    rejected = rejected_replies(response_log)
+    # Stored, as judging parses every text and both steps below need the verdicts.
+    rejected = materialize(rejected_replies(response_log), "rejected-replies")
     unfinished = (call_failures(rejected, call_log)
                   .join(accepted_replies(response_log, rejected).select(*KEYS), KEYS, "left_anti")
                   .join(company_ids(firm_years), "BVD_ID", "left_semi")
