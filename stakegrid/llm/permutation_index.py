@@ -1,25 +1,27 @@
 """Nearest neighbours by a permutation index.
 
-Every vector is represented by the order in which it sees a set of pivot vectors.
-An inverted file holds, for each pivot, the place it takes in every vector's order.
-A query ranks vectors by the footrule distance of the whole orders, and compares only
-the best share of them exactly.  Equal vectors are one candidate.
+Every vector is represented by the pivots nearest to it, in order.  Each pivot has an
+inverted file of the vectors that list it, with the place it takes in their lists.  A query
+reads the files of its own pivots alone, ranks the vectors found there by footrule
+distance, and compares the best of them exactly.  Equal vectors are one candidate.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 128
-CANDIDATE_SHARE = 0.15
-LEAST_CANDIDATES = 1_000
+PIVOTS = 512
+LISTED_PIVOTS = 64
+CANDIDATE_SHARE = 0.2
+CANDIDATES_PER_RESULT = 5
 BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 4_096
+BLOCK_QUERIES = 16_384
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -36,12 +38,29 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == F.lit(length or 0))
 
 
-def pivot_places(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """For each pivot, its place in the order of each row, nearest first."""
-    orders = np.argsort(-(rows @ pivots.T), axis=1, kind="stable")
-    places = np.empty((len(pivots), len(rows)), dtype=np.int16)
-    np.put_along_axis(places.T, orders, np.arange(len(pivots), dtype=np.int16)[None], axis=1)
-    return places
+def nearest_pivots(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The numbers of the pivots nearest to each row, nearest first."""
+    return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :LISTED_PIVOTS]
+
+
+def inverted_files(lists: np.ndarray, n_pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each pivot, the rows that list it and its places in their lists."""
+    posts = np.argsort(lists, axis=None, kind="stable")
+    rows, places = np.divmod(posts, lists.shape[1])
+    ends = np.searchsorted(lists.ravel()[posts], np.arange(n_pivots + 1))
+    return [(rows[start:end], places[start:end].astype(np.int32)) for start, end in pairwise(ends)]
+
+
+def footrule_distances(own: np.ndarray, files: list[tuple[np.ndarray, np.ndarray]], n_rows: int) -> np.ndarray:
+    """How far the places of a query's ``own`` pivots are from those in each row's list.
+
+    A pivot that a row does not list is as far as the whole list is long.
+    """
+    distances = np.full(n_rows, len(own) ** 2, dtype=np.int32)
+    for place, pivot in enumerate(own):
+        rows, places = files[pivot]
+        distances[rows] -= len(own) - np.abs(places - place)
+    return distances
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
@@ -54,13 +73,13 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
                                        return_inverse=True, return_counts=True)
     members = np.split(np.argsort(owner, kind="stable"), np.cumsum(sizes)[:-1])
     rows, head_ids = rows[heads], ids[heads]
-    inverted = pivot_places(rows, pivots)
-    keep = max(LEAST_CANDIDATES, math.ceil(CANDIDATE_SHARE * len(rows)))
+    files = inverted_files(nearest_pivots(rows, pivots), len(pivots))
+    keep = max(CANDIDATES_PER_RESULT * k, math.ceil(CANDIDATE_SHARE * len(rows)))
     found = []
-    for query, query_id, places in zip(queries, query_ids, pivot_places(queries, pivots).T):
+    for query, query_id, own_pivots in zip(queries, query_ids, nearest_pivots(queries, pivots)):
         near = np.arange(len(rows))
         if keep < len(rows):
-            footrule = np.abs(inverted - places[:, None]).sum(axis=0, dtype=np.int32)
+            footrule = footrule_distances(own_pivots, files, len(rows))
             near = np.flatnonzero(footrule <= np.partition(footrule, keep - 1)[keep - 1])
         # Summed row by row, so that equal vectors get exactly equal scores.
         score = (rows[near] * query).sum(axis=1)

@@ -81,7 +81,6 @@ def test_neighbours(spark, monkeypatch):
     data = [(i, row.tolist()) for i, row in enumerate(rows)]
     data += [(9_000, None), (9_020, [0.0] * 32), (9_040, [float("nan")] * 32), (9_060, [None] * 32), (None, [1.0] * 32)]
     vectors = spark.createDataFrame(data, "vec_id long, embedding array<double>")
-    monkeypatch.setattr(permutation_index, "LEAST_CANDIDATES", 100)
     monkeypatch.setattr(permutation_index, "BLOCK_VECTORS", 1_000)
     found = permutation_index.nearest(vectors, F.col("vec_id") % 20 == 0, 10).toPandas()
     hits = []
@@ -93,6 +92,33 @@ def test_neighbours(spark, monkeypatch):
     assert len(hits) == 150 and np.mean(hits) >= 0.9
 
 
+def test_inverted_files_give_the_footrule_distance(monkeypatch):
+    monkeypatch.setattr(permutation_index, "LISTED_PIVOTS", 5)
+    draw = np.random.default_rng(6)
+    rows, pivots = draw.normal(size=(50, 8)), draw.normal(size=(12, 8))
+    lists = permutation_index.nearest_pivots(rows, pivots)
+    files = permutation_index.inverted_files(lists, len(pivots))
+    assert sum(len(posted) for posted, _ in files) == lists.size
+    for own in lists:
+        expected = [sum(abs(place - list(other).index(pivot)) if pivot in other else 5 for place, pivot in enumerate(own))
+                    for other in lists]
+        assert list(permutation_index.footrule_distances(own, files, len(rows))) == expected
+
+
+@pytest.mark.parametrize("size", [500, 2_000, 16_000])
+def test_recall_at_every_size(size):
+    draw = np.random.default_rng(size)
+    rows = draw.normal(size=(size, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    asked, ids = np.arange(0, size, size // 100), np.arange(size)
+    pivots = rows[draw.permutation(size)[:permutation_index.PIVOTS]]
+    _, found, _ = permutation_index.search_block(rows[asked], asked, rows, ids, pivots, 20)
+    scores = rows[asked] @ rows.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([np.isin(a, b).mean() for a, b in zip(true, found.reshape(-1, 20))]) >= 0.9
+
+
 def test_neighbours_in_a_large_block():
     draw = np.random.default_rng(4)
     rows = draw.normal(size=(8_000, 64))
