@@ -44,25 +44,56 @@ def reachability(edges: DataFrame) -> DataFrame:
         frontier = grown
 
 
+def closed_cycles(edges: DataFrame) -> DataFrame:
+    """(year, node, cycle) of the nodes on cycles that no edge leaves; ``cycle`` is the smallest of them.
+
+    Walks from every node that has one outgoing edge, twice as far each round, so that
+    a cycle takes as many rounds as its length has binary digits, and one row for each node.
+    """
+    walks = (edges.groupBy("year", F.col("src").alias("node"))
+             .agg(F.count("*").alias("links"), F.min("dst").alias("end")).where(F.col("links") == 1)
+             .select("year", "node", "end", F.col("node").alias("least")))
+    walks, steps, left = materialize(walks, "walks"), 1, None
+    while True:
+        onward = walks.select("year", F.col("node").alias("end"), F.col("end").alias("next"), F.col("least").alias("other"))
+        walks = materialize(walks.join(onward, ["year", "end"]).select(
+            "year", "node", F.col("next").alias("end"), F.least("least", "other").alias("least")), "walks")
+        steps, before = 2 * steps, left
+        left = walks.count()
+        # When no walk ends any more, all are caught in cycles; after as many steps as there are nodes, all stand on one.
+        if not left or (left == before and steps >= left):
+            break
+    on_cycle = walks.select("year", F.col("end").alias("node")).distinct()
+    return walks.join(on_cycle, ["year", "node"], "left_semi").select("year", "node", F.col("least").alias("cycle"))
+
+
 def ultimate_owner_chains(control_years: DataFrame) -> DataFrame:
     """Per (company, year) with an edge: its ultimate owners and the distance to the nearest.
 
     Ultimate owners are reachable IDs without an outgoing edge that year; when
-    every path ends in a cycle, the reachable IDs on cycles.
+    every path ends in a cycle, the reachable IDs on cycles.  A cycle that no edge
+    leaves counts as one node, whose members are listed only in the result.
     """
-    edges = _edges(control_years)
-    reach = reachability(edges)
+    edges = materialize(_edges(control_years), "links")
+    closed = materialize(closed_cycles(edges), "cycles")
+    members = closed.groupBy("year", "cycle").agg(F.array_sort(F.collect_list("node")).alias("ids"))
+    reach = reachability(edges.join(closed.select("year", F.col("node").alias("src")), ["year", "src"], "left_anti"))
     has_out = edges.select("year", F.col("src").alias("node")).distinct()
-    terminal = reach.join(has_out, ["year", "node"], "left_anti").withColumn("_kind", F.lit(0))
-    on_cycle = (reach.where(F.col("src") == F.col("node")).select("year", "node").distinct())
-    cyclic = reach.join(on_cycle, ["year", "node"], "left_semi").withColumn("_kind", F.lit(1))
-    candidates = terminal.unionByName(cyclic)
-    # Terminal owners win; cycle members count only when a company reaches no terminal owner.
-    best = candidates.groupBy("year", "src").agg(F.min("_kind").alias("_best"))
-    chosen = candidates.join(best, ["year", "src"]).where(F.col("_kind") == F.col("_best"))
-    return (chosen.groupBy(F.col("src").alias("BVD_ID"), "year")
-            .agg(F.array_sort(F.collect_set("node")).alias("ultimate_ids"),
-                 F.min("depth").alias("depth")))
+    on_cycle = reach.where(F.col("src") == F.col("node")).select("year", "node").distinct()
+    entered = (reach.join(closed, ["year", "node"]).select("year", "src", "cycle", "depth")
+               .unionByName(closed.select("year", F.col("node").alias("src"), "cycle", F.lit(1).cast("bigint").alias("depth"))))
+    found = lambda rows, ids, final: rows.select("year", "src", "depth", ids.alias("ids"), F.lit(final).alias("final"))
+    owners = (found(reach.join(has_out, ["year", "node"], "left_anti"), F.array("node"), True)
+              .unionByName(found(reach.join(on_cycle, ["year", "node"], "left_semi"), F.array("node"), False))
+              .unionByName(found(entered.join(members, ["year", "cycle"]), F.col("ids"), False)))
+    # Cycle members count only when a company reaches no final owner.
+    final = F.col("final")
+    both = owners.groupBy(F.col("src").alias("BVD_ID"), "year").agg(
+        F.collect_set(F.when(final, F.col("ids"))).alias("ends"), F.min(F.when(final, F.col("depth"))).alias("to_end"),
+        F.collect_set(F.when(~final, F.col("ids"))).alias("cycles"), F.min("depth").alias("to_any"))
+    ids = F.flatten(F.when(F.size("ends") > 0, F.col("ends")).otherwise(F.col("cycles")))
+    return both.select("BVD_ID", "year", F.array_sort(F.array_distinct(ids)).alias("ultimate_ids"),
+                       F.coalesce("to_end", "to_any").alias("depth"))
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:

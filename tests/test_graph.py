@@ -71,6 +71,25 @@ def test_ultimate_owners_match_brute_force(spark):
             assert got[(company, year)] == expected
 
 
+def test_a_large_cycle_is_stored_once(spark, monkeypatch):
+    ring = [f"R{i:03d}" for i in range(200)]
+    edges = [(a, b, 2000) for a, b in zip(ring, ring[1:] + ring[:1])]
+    edges += [("A", "B", 2000), ("B", "R007", 2000), ("C", "B", 2000), ("C", "END", 2000), ("S", "S", 2000), ("R000", "END", 2001)]
+    stored, materialize = [], graph.materialize
+
+    def counted(df, purpose):
+        table = materialize(df, purpose)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    got = {(r["BVD_ID"], r["year"]): (list(r["ultimate_ids"]), r["depth"])
+           for r in graph.ultimate_owner_chains(control(spark, edges)).collect()}
+    assert max(stored) <= len(edges) and len(stored) < 25
+    assert got == {(company, year): answer for year in (2000, 2001) for company, answer in brute_owners(edges, year).items()}
+    assert got[("A", 2000)] == (ring, 2) and got[("C", 2000)] == (["END"], 1) and got[("S", 2000)] == (["S"], 1)
+
+
 def test_business_groups_match_union_find(spark):
     rng = random.Random(3)
     nodes = [f"N{i:02d}" for i in range(30)]
