@@ -21,7 +21,8 @@ def plain_form(name: str) -> str:
     return " ".join("".join(c if c.isalpha() or c.isdecimal() else " " for c in letters).split())
 
 
-def _plain(name: str) -> Column:
+def plain_column(name: str) -> Column:
+    """The plain form of each value of a column; null stays null."""
     def convert(names: pa.Array) -> pa.Array:
         return pa.array([None if name is None else plain_form(name) for name in names.to_pylist()], pa.string())
 
@@ -33,18 +34,23 @@ def _named_ids(rows: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     # Most rows repeat, so they are counted before their names are worked on.
     columns = list(dict.fromkeys(column for pair in pairs for column in pair))
     counted = rows.groupBy(*columns).agg(F.count("*").alias("rows"))
-    plain = counted.select("*", *[_plain(name).alias(f"plain_{i}") for i, (name, _) in enumerate(pairs)])
+    plain = counted.select("*", *[plain_column(name).alias(f"plain_{i}") for i, (name, _) in enumerate(pairs)])
     found = F.array_distinct(F.array(*[F.struct(F.col(f"plain_{i}").alias("plain"), F.col(owner_id).alias("id"))
                                        for i, (_, owner_id) in enumerate(pairs)]))
     return plain.select(F.explode(found).alias("pair"), "rows").select("pair.*", "rows").where("plain != '' and id != ''")
 
 
-def spelling_ids(ownership_names: DataFrame, control_years: DataFrame) -> DataFrame:
-    """For each plain form the ID that most register rows give it; ties go to the smallest ID."""
+def plain_names_of_ids(ownership_names: DataFrame, control_years: DataFrame) -> DataFrame:
+    """Every plain form and ID that go together in the registers, with the number of ``rows`` that say so."""
     votes = _named_ids(ownership_names, [("CompanyName", "bvd_id_number"), ("Orbis_controlling_name", "controlling_bvd_id")]) \
         .unionByName(_named_ids(control_years, [("Orbis_controlling_name", "controlling_bvd_id"),
                                                 ("controlling_firm_name", "controlling_bvd_id")]))
-    counted = votes.groupBy("plain", "id").agg(F.sum("rows").alias("rows"))
+    return votes.groupBy("plain", "id").agg(F.sum("rows").alias("rows"))
+
+
+def spelling_ids(ownership_names: DataFrame, control_years: DataFrame) -> DataFrame:
+    """For each plain form the ID that most register rows give it; ties go to the smallest ID."""
+    counted = plain_names_of_ids(ownership_names, control_years)
     return counted.groupBy("plain").agg(F.min_by("id", F.struct(-F.col("rows"), "id")).alias("spelled_id"))
 
 
@@ -54,7 +60,7 @@ def owner_identities(names: DataFrame, ownership_names: DataFrame, control_years
     The name dictionary decides first, then the registers' spellings.  Names known to neither share
     an identity if their plain forms are equal.
     """
-    plain = names.select("name").distinct().withColumn("plain", _plain("name")).where("plain != ''")
+    plain = names.select("name").distinct().withColumn("plain", plain_column("name")).where("plain != ''")
     exact = name_id_dictionary(ownership_names).select("name", F.col("id").alias("exact_id"))
     known = plain.join(exact, "name", "left").join(spelling_ids(ownership_names, control_years), "plain", "left")
     return known.select("name", F.coalesce("exact_id", "spelled_id", F.concat(F.lit("name:"), "plain")).alias("owner_id"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakegrid.operators import analysis, graph, owners, ownership, panel_versions
+from stakegrid.operators import analysis, evidence, graph, owners, ownership, panel_versions
+from stakegrid.operators.master import build_master
 from stakegrid.operators.progress import PANEL_NAME_PATTERN
 from stakegrid.operators.quality import current_panel_files
-from stakegrid.operators.replies import parse_file_names
+from stakegrid.operators.replies import latest_bodies, parse_file_names, with_texts
 from stakegrid.plans.reply_jobs import formatted_panel, panel_for_model
 from stakegrid.plans.store import append_replies, read_panels, read_replies, write_panels
-from stakegrid.schemas import CHEAPER_MODEL, DEFAULT_MODEL, OWNERSHIP_NAMES, PANEL_COLUMNS, PREFERRED_COUNTRY
+from stakegrid.schemas import CHEAPER_MODEL, DEFAULT_MODEL, OWNERSHIP_NAMES, PANEL_COLUMNS, PREFERRED_COUNTRY, STAGE_RESEARCH
 from stakegrid.session import materialize, work_dir
 from stakegrid.sources import csv_files, stata
 from stakegrid.sources.tables import Tables
@@ -183,3 +184,14 @@ def owner_holdings(spark: SparkSession, folder: str) -> DataFrame:
     # Stored, as both the names and their holdings are read from it.
     panel = materialize(formatted_panel(spark, folder).select("BVD_ID", "year", "parent_company_name_orbis", "GUO"), "owners")
     return owners.owner_holdings(panel, t.ownership_names, t.control_years)
+
+
+def unsupported_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Owners in the formatted panels that neither the research reply nor the register names."""
+    t = Tables(spark, folder)
+    # Stored, as the names and their spellings are both read from it.
+    named = materialize(evidence.named_owners(formatted_panel(spark, folder)), "named-owners")
+    research = with_texts(latest_bodies(t.response_log, STAGE_RESEARCH)).select(
+        "BVD_ID", "model", F.col("log_id").alias("research_log_id"), F.col("first_text").alias("research_text"))
+    in_register = build_master(t.firm_years, t.control_years).select("BVD_ID", F.col("parent_company_name_orbis").alias("name"))
+    return evidence.unsupported_owners(named, research, in_register, t.ownership_names, t.control_years)
