@@ -41,8 +41,9 @@ def unsupported_owners(owners: DataFrame, research: DataFrame, register_owners:
     # Plain forms hold letters, digits and spaces alone, so no spelling reaches across a bar.
     in_register = (register_owners.where("name is not null").distinct().withColumn("plain", plain_column("name"))
                    .groupBy("BVD_ID").agg(F.array_join(F.collect_set("plain"), " | ").alias("in_register")))
-    texts = research.where("research_text is not null").select(
-        "BVD_ID", "model", "research_log_id", plain_column("research_text").alias("in_research"))
+    # No filter on the text: it would be pushed below the choice of the newest replies, and all would be parsed.
+    texts = research.select("BVD_ID", "model", F.when(F.col("research_text").isNotNull(), F.col("research_log_id"))
+                            .alias("research_log_id"), plain_column("research_text").alias("in_research"))
     sources = F.concat(F.lit(" "), F.concat_ws(" | ", "in_research", "in_register"), F.lit(" "))
     found = F.exists("spellings", lambda spelling: F.contains(sources, F.concat(F.lit(" "), spelling, F.lit(" "))))
     return (owners.join(owner_spellings(owners, ownership_names, control_years), "name")

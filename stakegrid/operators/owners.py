@@ -6,6 +6,7 @@ Two names are spellings of each other when they have the same plain form.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from stakegrid.operators.names import name_id_dictionary
 def plain_form(name: str) -> str:
     """NFKC, lower case, and only letters and digits, with single spaces between words."""
     letters = unicodedata.normalize("NFKC", name).lower()
+    if letters.isascii():  # the same, faster
+        return " ".join(re.findall("[a-z0-9]+", letters))
     return " ".join("".join(c if c.isalpha() or c.isdecimal() else " " for c in letters).split())
 
 

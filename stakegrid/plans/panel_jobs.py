@@ -189,8 +189,9 @@ def owner_holdings(spark: SparkSession, folder: str) -> DataFrame:
 def unsupported_owners(spark: SparkSession, folder: str) -> DataFrame:
     """Owners in the formatted panels that neither the research reply nor the register names."""
     t = Tables(spark, folder)
-    # Stored, as the names and their spellings are both read from it.
-    named = materialize(evidence.named_owners(formatted_panel(spark, folder)), "named-owners")
+    # Stored before names are picked out: a filter on them would repeat the parsing of the replies.
+    panel = materialize(formatted_panel(spark, folder).select("BVD_ID", "model", "year", "parent_company_name_orbis", "GUO"), "owners")
+    named = evidence.named_owners(panel)
     research = with_texts(latest_bodies(t.response_log, STAGE_RESEARCH)).select(
         "BVD_ID", "model", F.col("log_id").alias("research_log_id"), F.col("first_text").alias("research_text"))
     in_register = build_master(t.firm_years, t.control_years).select("BVD_ID", F.col("parent_company_name_orbis").alias("name"))

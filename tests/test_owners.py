@@ -15,6 +15,7 @@ def plain(name):
 
 def test_plain_forms():
     assert owners.plain_form("  M/s ＡＣＭＥ_Ltd. (№ 7) ") == "m s acme ltd no 7"
+    assert all(owners.plain_form(f"a{chr(c)}B 1") == plain(f"a{chr(c)}B 1") for c in range(128))
     assert owners.plain_form("...") == "" and owners.plain_form("É-É") == "é é"
 
 
