@@ -42,23 +42,45 @@ _RECORD_FIELDS = [
 ]
 
 
+# Parsed records take many times the size of their text, so a task holds about this many characters of them at once.
+PIECE_CHARS = 2 << 20
+
+
+def _records(bodies: pa.Array) -> Iterator[tuple[int, int, list[str], list[str]]]:
+    """The place of its text, number, header and fields of each data record; blank lines are skipped."""
+    for row, body in enumerate(bodies):
+        records = (r for r in csv.reader(io.StringIO(body.as_py() or "", newline="")) if r)
+        header = next(records, None)
+        for n, record in enumerate(records, start=1):
+            yield row, n, header, record
+
+
+def _pieces(records: Iterator[tuple[int, int, list[str], list[str]]]) -> Iterator[list[tuple]]:
+    """The same records in lists of about ``PIECE_CHARS`` characters, or of a single longer record."""
+    piece, size = [], 0
+    for record in records:
+        piece.append(record)
+        size += sum(map(len, record[2])) + sum(map(len, record[3]))
+        if size >= PIECE_CHARS:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
 def _split_records(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Split each CSV text into data records beside its file's other columns; blank lines are skipped."""
+    """Split each CSV text into data records beside its file's other columns."""
     csv.field_size_limit(sys.maxsize)  # the module refuses fields over 131,072 characters otherwise
     for batch in batches:
-        files, lines, headers, fields = [], [], [], []
-        for row, body in enumerate(batch["body"].to_pylist()):
-            records = (r for r in csv.reader(io.StringIO(body or "", newline="")) if r)
-            header = next(records, None)
-            for n, record in enumerate(records, start=1):
-                files.append(row)
-                lines.append(n)
-                headers.append(header)
-                fields.append(record)
-        kept = batch.drop_columns(["body"]).take(pa.array(files, pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [*kept.columns, *[pa.array(column, field.type) for column, field in
-                              zip((lines, headers, fields), list(schema)[-len(_RECORD_FIELDS):])]], schema=schema)
+        others = batch.drop_columns(["body"])
+        for piece in _pieces(_records(batch["body"])):
+            files, *parsed = zip(*piece)
+            yield pa.RecordBatch.from_arrays(
+                [*others.take(pa.array(files, pa.int64())).columns,
+                 *[pa.array(column, field.type) for column, field in zip(parsed, list(schema)[-len(_RECORD_FIELDS):])]],
+                schema=schema)
+    # The worker process lives on beside later tasks; it should not keep what this one used.
+    pa.default_memory_pool().release_unused()
 
 
 def csv_records(files: DataFrame, *columns: str) -> DataFrame:

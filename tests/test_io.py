@@ -4,7 +4,10 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stakegrid.plans.store import append_replies, compact_panels, read_panels, read_replies, write_panels
 from stakegrid.schemas import OWNERSHIP_NAMES, PANEL_COLUMNS, PANEL_FILES, STORED_REPLY
@@ -42,6 +45,18 @@ def test_panel_text_is_aligned_by_header(spark):
     assert typed[(2, 1)]["year"] == 1997 and typed[(2, 1)]["GUO"] is None
 
 
+def test_parsed_panel_records_leave_in_pieces():
+    body = "year,sources\n" + "".join(f"{n},{'x' * 1000}\n" for n in range(3000))
+    files = pa.record_batch({"file_id": [7, 8, 9], "body": [body, None, body]})
+    schema = to_arrow_schema(StructType.fromDDL("file_id long, line long, header array<string>, fields array<string>"))
+    pieces = list(csv_files._split_records(iter([files]), schema))
+    assert len(pieces) > 1 and max(piece.nbytes for piece in pieces) < 2 * csv_files.PIECE_CHARS
+    rows = pa.Table.from_batches(pieces)
+    assert rows["file_id"].to_pylist() == [7] * 3000 + [9] * 3000
+    assert rows["line"].to_pylist() == [*range(1, 3001)] * 2
+    assert [fields[0] for fields in rows["fields"].to_pylist()] == [str(n) for n in range(3000)] * 2
+
+
 def test_stata_export_and_decode_round_trip(spark, scratch):
     rows = [(f"ID{i}", 1995 + i if i % 3 else None, "Café \"x\"" if i % 2 else None) for i in range(7)]
     df = spark.createDataFrame(rows, "BVD_ID string, year bigint, sources string") \
