@@ -23,6 +23,9 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
                                 T.StructField("rows", T.LongType())])
 # The longest text that a fixed-width string of the format holds.
 FIXED_WIDTH_BYTES = 2045
+# A shard is built in the memory of one task, so its values may take about this much; each also costs an object.
+SHARD_BYTES = 64 << 20
+OBJECT_BYTES = 64
 
 
 def _decode(batches: Iterator[pd.DataFrame], schema: T.StructType) -> Iterator[pd.DataFrame]:
@@ -76,7 +79,7 @@ def _export_shard(frame: pd.DataFrame, folder: str, columns: list[str], longs: l
 
 def export_stata(df: DataFrame, folder: str, columns: list[str], key_cols: list[str],
                  rows_per_file: int = 500_000) -> DataFrame:
-    """Write ``df`` as Stata 118 shards of about ``rows_per_file`` rows; return the manifest.
+    """Write ``df`` as Stata 118 shards of about ``rows_per_file`` rows, fewer if rows are wide; return the manifest.
 
     Rows are assigned to shards by a hash of ``key_cols`` (a unique key), so a
     recomputed task writes the same rows to the same file.  Integer columns
@@ -89,10 +92,14 @@ def export_stata(df: DataFrame, folder: str, columns: list[str], key_cols: list[
     file_system(folder)
     texts = [c for c in columns if c not in longs]
     sizes = df.agg(F.count(F.lit(1)).alias("_rows"),
-                   *[F.max(F.octet_length(F.col(c).cast("string"))).alias(c) for c in texts]).first()
+                   *[F.max(F.octet_length(F.col(c).cast("string"))).alias(c) for c in texts],
+                   *[F.sum(F.octet_length(F.col(c).cast("string"))).alias(f"_all_{c}") for c in texts]).first()
     # A column with a value too long for a fixed-width string is stored as strL in every shard.
     long_text = [c for c in texts if (sizes[c] or 0) > FIXED_WIDTH_BYTES]
-    shards = max(1, math.ceil(sizes["_rows"] / rows_per_file))
+    # Fixed-width strings all take the room of the longest.
+    width = OBJECT_BYTES * len(columns) + sum(sizes[c] or 0 for c in texts if c not in long_text)
+    needed = sizes["_rows"] * width + sum(sizes[f"_all_{c}"] for c in long_text)
+    shards = max(1, math.ceil(sizes["_rows"] / rows_per_file), math.ceil(needed / SHARD_BYTES))
     keyed = df.select(*dict.fromkeys([*columns, *key_cols])).withColumn(
         "_shard", F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(shards)))
     return keyed.groupBy("_shard").applyInPandas(

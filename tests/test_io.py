@@ -57,6 +57,14 @@ def test_parsed_panel_records_leave_in_pieces():
     assert [fields[0] for fields in rows["fields"].to_pylist()] == [str(n) for n in range(3000)] * 2
 
 
+def test_stata_shards_of_wide_rows_hold_fewer_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stata, "SHARD_BYTES", 20_000)
+    df = spark.range(100).select("id", F.repeat(F.lit("x"), F.lit(1000)).alias("sources"),
+                                 F.repeat(F.lit("y"), F.lit(3000)).alias("GUO"))
+    files = stata.export_stata(df, f"{scratch}/wide", ["id", "sources", "GUO"], ["id"]).collect()
+    assert sum(file["rows"] for file in files) == 100 and max(file["rows"] for file in files) < 20
+
+
 def test_stata_export_and_decode_round_trip(spark, scratch):
     rows = [(f"ID{i}", 1995 + i if i % 3 else None, "Café \"x\"" if i % 2 else None) for i in range(7)]
     df = spark.createDataFrame(rows, "BVD_ID string, year bigint, sources string") \
