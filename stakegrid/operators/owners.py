@@ -24,10 +24,23 @@ def plain_form(name: str) -> str:
     return " ".join("".join(c if c.isalpha() or c.isdecimal() else " " for c in letters).split())
 
 
+# Whole replies are turned into plain forms too, so about this much text is worked on at once.
+PIECE_BYTES = 4 << 20
+
+
+def plain_forms(values: pa.Array) -> pa.Array:
+    """The plain form of each value; null stays null."""
+    length = max(1, len(values) * PIECE_BYTES // max(values.nbytes, PIECE_BYTES))
+    pieces = (values.slice(first, length) for first in range(0, max(1, len(values)), length))
+    return pa.concat_arrays([
+        pa.array([None if value is None else plain_form(value) for value in piece.to_pylist()], pa.string())
+        for piece in pieces])
+
+
 def plain_column(name: str) -> Column:
     """The plain form of each value of a column; null stays null."""
     def convert(names: pa.Array) -> pa.Array:
-        return pa.array([None if name is None else plain_form(name) for name in names.to_pylist()], pa.string())
+        return plain_forms(names)
 
     return F.arrow_udf(convert, "string")(F.col(name))
 

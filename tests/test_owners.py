@@ -1,9 +1,12 @@
 """Owner identities over all spellings, against plain Python over all tables."""
 
 import re
+import tracemalloc
 import unicodedata
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from stakegrid.operators import owners
 from stakegrid.plans import panel_jobs, register_jobs, reply_jobs
 from stakegrid.sources.tables import Tables
@@ -47,3 +50,14 @@ def test_holdings_of_every_owner(spark, data_dir):
     found = {(r.owner_id, tuple(r.names), r.companies, r.from_year, r.to_year)
              for r in panel_jobs.owner_holdings(spark, folder).collect()}
     assert found == expected and any(i.startswith("name:") for i, *_ in found)
+
+
+def test_plain_forms_of_long_texts_take_little_memory():
+    texts = pa.array([None, *["Veljo, Industries! " * 20_000] * 60, ""])
+    tracemalloc.start()
+    found = owners.plain_forms(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts.nbytes
+    assert found[0].as_py() is None and found[61].as_py() == ""
+    assert found[60].as_py() == " ".join(["veljo industries"] * 20_000)
