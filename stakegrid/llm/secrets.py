@@ -1,7 +1,7 @@
 """Secret scan: fixed patterns, and credential formats learned as probabilistic automata.
 
 The values that the patterns find are labelled credentials.  For each kind a prefix
-tree of a bounded sample is built, and states whose next characters are distributed
+tree of all distinct values is counted, and states whose next characters are distributed
 alike are merged, which leaves a small automaton of the format.  Every other long
 string of letters and digits in a text is then scored by how likely the automata make
 it, so credentials without a telling name beside them are found too.  A string without
@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,12 @@ DIGIT = re.compile("[0-9]")
 WORD = re.compile(r"[A-Za-z0-9+/_-]+")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
-LABELLED_VALUES = 500
-ORDINARY_TEXTS = 1_000
+# A beginning that fewer values share has no state of its own: what follows it counts from the start.
+LEAST_SHARE = 1 / 500
+# Beginnings are told apart by polynomial hashes modulo a prime.
+PRIME, BASE = (1 << 61) - 1, 1_000_003_579
+# Likelihoods are compared in steps of this size when the lowest share is set aside.
+SCORE_STEPS = 1_000
 CONFIDENCE = 0.05
 ALPHABET = 66
 LOWEST_SHARE = 0.02
@@ -44,7 +49,10 @@ MASK = "[secret]"
 
 @dataclass
 class State:
-    """Strings that passed and ended here, and per next character their number and the state after it."""
+    """Strings that passed and ended here, and per next character their number and the state after it.
+
+    Behind a character without a state, strings go on from the start.
+    """
 
     passed: int = 0
     ended: int = 0
@@ -52,17 +60,43 @@ class State:
     after: dict[str, State] = field(default_factory=dict)
 
 
-def prefix_tree(values: Iterable[str]) -> State:
-    root = State()
-    for value in values:
-        state = root
-        for char in value:
-            state.passed += 1
-            state.counts[char] = state.counts.get(char, 0) + 1
-            state = state.after.setdefault(char, State())
-        state.passed += 1
-        state.ended += 1
-    return root
+def beginnings(value: str) -> Iterable[tuple[int, str, int]]:
+    """The hash of each beginning of ``value``, the character after it, and the hash with that character."""
+    before = 0
+    for char in value:
+        after = (before * BASE + ord(char) + 1) % PRIME
+        yield before, char, after
+        before = after
+
+
+def walk(value: str, edges: set[int]) -> Iterable[tuple[int, str]]:
+    """The state at each character of ``value``, and at its end with an empty string.
+
+    States are hashes of beginnings.  Behind a character that leads to none of ``edges``, the
+    value goes on from the start.
+    """
+    state = 0
+    for char in value:
+        yield state, char
+        after = (state * BASE + ord(char) + 1) % PRIME
+        state = after if after in edges else 0
+    yield state, ""
+
+
+def prefix_tree(counts: dict[tuple[int, str], int]) -> State:
+    """The tree of the common beginnings, from how often :func:`walk` met each state and character."""
+    states = {state: State() for state, _ in counts} | {0: State()}
+    for (state, char), count in sorted(counts.items()):
+        own = states[state]
+        own.passed += count
+        if not char:
+            own.ended = count
+            continue
+        own.counts[char] = count
+        after = (state * BASE + ord(char) + 1) % PRIME
+        if after in states:
+            own.after[char] = states[after]
+    return states[0]
 
 
 def _alike(a: State, b: State) -> bool:
@@ -90,8 +124,9 @@ def _fold(into: State, tree: State) -> None:
         into, tree = stack.pop()
         into.passed += tree.passed
         into.ended += tree.ended
+        for char, count in tree.counts.items():
+            into.counts[char] = into.counts.get(char, 0) + count
         for char, child in tree.after.items():
-            into.counts[char] = into.counts.get(char, 0) + tree.counts[char]
             if char in into.after:
                 stack.append((into.after[char], child))
             else:
@@ -124,13 +159,13 @@ class Automaton:
         return bool(DIGIT.search(value)) or (self.ordinary is not None and score > self.ordinary.likelihood(value))
 
 
-def infer_automaton(values: list[str]) -> Automaton:
-    """Merge compatible states of the prefix tree of ``values``.
+def infer_automaton(tree: State) -> Automaton:
+    """Merge compatible states of a prefix tree.
 
     Kept states are compared with each state just behind them, most visited first; it is
     folded into the first kept state that is alike, or is kept itself.
     """
-    kept = [prefix_tree(values)]
+    kept = [tree]
     while True:
         held = {id(state) for state in kept}
         border = [(-state.counts[char], i, char) for i, state in enumerate(kept)
@@ -147,26 +182,36 @@ def infer_automaton(values: list[str]) -> Automaton:
             _fold(match, child)
     number = {id(state): i for i, state in enumerate(kept)}
     logs = lambda state, count: math.log((count + 0.1) / (state.passed + 0.1 * ALPHABET))
-    found = Automaton(
-        [{char: (logs(state, count), number[id(state.after[char])]) for char, count in state.counts.items()}
+    return Automaton(
+        [{char: (logs(state, count), number[id(state.after.get(char, tree))]) for char, count in state.counts.items()}
          for state in kept],
         [logs(state, 0) for state in kept], [logs(state, state.ended) for state in kept])
-    scores = sorted(map(found.likelihood, values))
-    found.least = scores[int(LOWEST_SHARE * len(scores))]
-    return found
 
 
-def neighbours(text: str) -> Counter[tuple[str, str]]:
-    """How often each character follows another in the words of a text, outside of what the patterns find.
+WORD_CHARS = sorted(filter(WORD.fullmatch, map(chr, range(128))))
+# The place of each byte in WORD_CHARS, from 1; 0 stands for all that is outside of words.
+WORD_CODES = np.zeros(256, dtype=np.int16)
+WORD_CODES[[ord(char) for char in WORD_CHARS]] = range(1, len(WORD_CHARS) + 1)
+
+
+def neighbours(texts: Iterable[tuple[str, list[tuple[int, int, int, str]]]]) -> Counter[tuple[str, str]]:
+    """How often each character follows another in the words of texts, outside of the given spans.
 
     The empty string stands for the beginning and the end of a word.
     """
-    parts, at = [], 0
-    for start, _, end, _ in base_spans(text):
-        parts.append(text[at:max(start, at)])
-        at = max(at, end)
-    words = WORD.findall(" ".join([*parts, text[at:]]))
-    return Counter(pair for word in words for pair in zip(["", *word], [*word, ""]))
+    parts = [""]
+    for text, spans in texts:
+        at = 0
+        for start, _, end, _ in spans:
+            parts.append(text[at:max(start, at)])
+            at = max(at, end)
+        parts.append(text[at:])
+    codes = WORD_CODES[np.frombuffer(" ".join([*parts, ""]).encode("utf-8", "replace"), dtype=np.uint8)]
+    size = len(WORD_CHARS) + 1
+    counts = np.bincount(codes[:-1] * size + codes[1:], minlength=size * size)
+    chars = ["", *WORD_CHARS]
+    return Counter({(chars[pair // size], chars[pair % size]): int(counts[pair])
+                    for pair in np.flatnonzero(counts).tolist() if pair})
 
 
 def ordinary_automaton(counts: dict[tuple[str, str], int]) -> Automaton:
@@ -198,43 +243,80 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(spans)
 
 
-def learn_formats(docs: DataFrame, values: int = LABELLED_VALUES, texts: int = ORDINARY_TEXTS) -> list[Automaton]:
-    """One automaton for each kind, from at most ``values`` of the values found in ``docs``.
+def _count_values(values: DataFrame, start, schema: str) -> DataFrame:
+    """Sums of ``n`` over all ``values`` by the other columns that ``start`` makes of them."""
+    found = map_batches(values, start, f"{schema}, n long")
+    return found.groupBy(*[c for c in found.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
-    The values with the smallest hashes are taken, so the choice does not depend on how the
-    table is stored.  A kind with fewer than two values has no automaton.  Ordinary text is
-    learned from ``texts`` distinct texts without these values.
+
+def learn_formats(docs: DataFrame) -> list[Automaton]:
+    """One automaton for each kind, from all distinct values found in ``docs``.
+
+    A kind with fewer than two values has no automaton.  Ordinary text is learned from all
+    texts without these values.  Tasks count; only counts of common beginnings, of pairs
+    of characters and of rounded likelihoods reach the driver.
     """
+    ordinary_text = KINDS.index("format")
 
     def start():
         def convert(batch):
-            found = [(kind, value) for text in batch["text"] for _, kind, _, value in base_spans(text.as_py() or "")]
-            return {"kind": [kind for kind, _ in found], "value": [value for _, value in found]}
+            texts = [text.as_py() or "" for text in batch["text"]]
+            spans = [base_spans(text) for text in texts]
+            rows = [(kind, value, "", 1) for found in spans for _, kind, _, value in found]
+            rows += [(ordinary_text, a, b, n) for (a, b), n in neighbours(zip(texts, spans)).items()]
+            return {name: [row[i] for row in rows] for i, name in enumerate(("kind", "value", "next", "n"))}
+        return convert
+
+    found = materialize(_count_values(docs.select("text"), start, "kind int, value string, next string"), "credentials")
+    pairs = found.where(F.col("kind") == ordinary_text).collect()
+    ordinary = ordinary_automaton({(row.value, row.next): row.n for row in sorted(pairs)})
+    values = found.where(F.col("kind") < ordinary_text).select("kind", "value")
+    sizes = {row.kind: row["count"] for row in values.groupBy("kind").count().collect() if row["count"] > 1}
+    if not sizes:
+        return []
+
+    def start_beginnings():
+        def convert(batch):
+            seen = Counter((kind, after) for kind, value in zip(batch["kind"].to_pylist(), batch["value"].to_pylist())
+                           for _, _, after in beginnings(value))
+            return {"kind": [kind for kind, _ in seen], "state": [state for _, state in seen], "n": list(seen.values())}
         return convert
 
-    found = materialize(map_batches(docs.select("text"), start, "kind int, value string").distinct(), "credentials")
-    chosen = [found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(values)
-              for kind in range(3)]
-    rows = chosen[0].unionByName(chosen[1]).unionByName(chosen[2]).collect()
-    by_kind = [sorted(row.value for row in rows if row.kind == kind) for kind in range(3)]
-    formats = [infer_automaton(own) for own in by_kind if len(own) > 1]
-    # The hashes alone are sorted; the texts are read for the chosen ones, and only counts leave the tasks.
-    hashed = docs.where("text is not null").select("text", F.xxhash64("text").alias("order"))
-    last = hashed.select("order").distinct().orderBy("order").limit(texts).agg(F.max("order")).first()[0]
-    sample = hashed.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"])
-
-    def start_counting():
+    least = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(max(2, math.ceil(LEAST_SHARE * size))))
+                         for kind, size in sizes.items()])
+    common = _count_values(values, start_beginnings, "kind int, state long").where(F.col("n") >= least).collect()
+    states = {kind: {row.state for row in common if row.kind == kind} for kind in sizes}
+
+    def start_walks():
+        def convert(batch):
+            seen = Counter((kind, *step) for kind, value in zip(batch["kind"].to_pylist(), batch["value"].to_pylist())
+                           if kind in states for step in walk(value, states[kind]))
+            return {"kind": [key[0] for key in seen], "state": [key[1] for key in seen],
+                    "next": [key[2] for key in seen], "n": list(seen.values())}
+        return convert
+
+    steps = _count_values(values, start_walks, "kind int, state long, next string").collect()
+    formats = {kind: infer_automaton(prefix_tree({(row.state, row.next): row.n for row in steps if row.kind == kind}))
+               for kind in sorted(sizes)}
+
+    def start_scores():
         def convert(batch):
-            pairs = sum((neighbours(text.as_py()) for text in batch["text"]), Counter())
-            return {"before": [a for a, _ in pairs], "after": [b for _, b in pairs], "n": list(pairs.values())}
+            seen = Counter((kind, math.floor(formats[kind].likelihood(value) * SCORE_STEPS))
+                           for kind, value in zip(batch["kind"].to_pylist(), batch["value"].to_pylist()) if kind in formats)
+            return {"kind": [kind for kind, _ in seen], "score": [score for _, score in seen], "n": list(seen.values())}
         return convert
 
-    pairs = map_batches(sample.select("text"), start_counting, "before string, after string, n long")
-    counted = pairs.groupBy("before", "after").agg(F.sum("n").alias("n")).collect()
-    ordinary = ordinary_automaton({(row.before, row.after): row.n for row in sorted(counted)})
-    for automaton in formats:
+    scores = sorted(_count_values(values, start_scores, "kind int, score long").collect())
+    for kind, automaton in formats.items():
+        below = 0
+        for row in scores:
+            if row.kind == kind:
+                automaton.least = row.score / SCORE_STEPS
+                below += row.n
+                if below > int(LOWEST_SHARE * sizes[kind]):
+                    break
         automaton.ordinary = ordinary
-    return formats
+    return list(formats.values())
 
 
 def find_secrets(text: str, formats: list[Automaton]) -> list[tuple[int, int, int]]:
