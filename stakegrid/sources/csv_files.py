@@ -1,9 +1,9 @@
 """CSV in and out: stored panel files, the master export and headered CSV sinks.
 
 Panel files are stored as rows holding a whole CSV text each.  Their headers
-differ between writer versions, so each text is split into records on the
-executors (quoted fields may span lines) and columns are then aligned by
-header name with built-in expressions.
+differ between writer versions, so each text is split into records (quoted
+fields may span lines) and columns are then aligned by header name, all with
+built-in expressions.
 """
 
 from __future__ import annotations
@@ -42,7 +42,13 @@ _RECORD_FIELDS = [
 ]
 
 
-# Parsed records take many times the size of their text, so a task holds about this many characters of them at once.
+# A field as Python's csv module reads it: a quoted part, where quotes are doubled, and what follows it, or plain text.
+# Possessive quantifiers keep the matching of long fields off the stack.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)(?:"([^,\r\n]*+))?+'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\r\n]*+)?+|[^,\r\n]*+)'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
+# Parsed records take many times the size of their text, so a batch holds about this many characters of them at once.
 PIECE_CHARS = 2 << 20
 
 
@@ -69,7 +75,7 @@ def _pieces(records: Iterator[tuple[int, int, list[str], list[str]]]) -> Iterato
 
 
 def _split_records(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Split each CSV text into data records beside its file's other columns."""
+    """The rows of :func:`csv_records` for texts in record batches, by Python's csv module."""
     csv.field_size_limit(sys.maxsize)  # the module refuses fields over 131,072 characters otherwise
     for batch in batches:
         others = batch.drop_columns(["body"])
@@ -83,14 +89,26 @@ def _split_records(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iter
     pa.default_memory_pool().release_unused()
 
 
+def _fields(record: F.Column) -> F.Column:
+    """The values of a CSV record, quotes undone."""
+    def value(field: F.Column) -> F.Column:
+        quoted = F.concat(F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"')),
+                          F.regexp_extract(field, _QUOTED, 2))
+        return F.when(field.startswith('"'), quoted).otherwise(field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1)), value)
+
+
 def csv_records(files: DataFrame, *columns: str) -> DataFrame:
-    """One row per data record of each ``body`` text.
+    """One row per data record of each ``body`` text; blank lines are skipped.
 
     Carries the given columns of its file, then ``line`` (1-based), ``header`` and ``fields``.
     """
-    schema = T.StructType([*[files.schema[c] for c in columns], *_RECORD_FIELDS])
-    arrow_schema = to_arrow_schema(schema)
-    return files.select(*columns, "body").mapInArrow(lambda it: _split_records(it, arrow_schema), schema)
+    texts = files.select(*columns, F.regexp_extract_all("body", F.lit(_RECORD), F.lit(0)).alias("_records"))
+    records = texts.select(*columns, _fields(F.get("_records", F.lit(0))).alias("header"),
+                           F.posexplode("_records").alias("_line", "_record")).where("_line > 0")
+    # What a generator makes is computed once, however many columns and filters read it.
+    return records.select(*columns, F.col("_line").cast("long").alias("line"), "header",
+                          F.explode(F.array(_fields(F.col("_record")))).alias("fields"))
 
 
 def align_by_header(records: DataFrame, columns=PANEL_COLUMNS) -> DataFrame:

@@ -57,6 +57,18 @@ def test_parsed_panel_records_leave_in_pieces():
     assert [fields[0] for fields in rows["fields"].to_pylist()] == [str(n) for n in range(3000)] * 2
 
 
+def test_panel_files_are_parsed_without_python_workers_and_read_as_the_csv_module_does(spark):
+    # Awkward panel texts, made up for the test.
+    bodies = ["a,b\n1,2\n", "a,b\r\n\r\n,\r\n\"\"\n", 'a\n"x ""y"" \n z",w\rlast,', 'a,b\n"open, to\nthe end', 'a\nin"side,"past"er "x",""""\n',
+              "", None, "\n\n", "only,header", '"a ""b""","c\nd"\n,,\n', "a\n\"" + '""\n,' * 50_000 + "\"\n" + "é," * 50_000]
+    files = pa.record_batch({"file_id": range(len(bodies)), "body": bodies})
+    schema = StructType.fromDDL("file_id long, line long, header array<string>, fields array<string>")
+    expected = pa.Table.from_batches(csv_files._split_records(iter([files]), to_arrow_schema(schema))).to_pylist()
+    records = csv_files.csv_records(spark.createDataFrame([*enumerate(bodies)], "file_id long, body string"), "file_id")
+    assert "InArrow" not in records._jdf.queryExecution().toString()
+    assert [row.asDict() for row in records.orderBy("file_id", "line").collect()] == expected
+
+
 def test_stata_shards_of_wide_rows_hold_fewer_rows(spark, scratch, monkeypatch):
     monkeypatch.setattr(stata, "SHARD_BYTES", 20_000)
     df = spark.range(100).select("id", F.repeat(F.lit("x"), F.lit(1000)).alias("sources"),
