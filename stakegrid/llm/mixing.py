@@ -51,6 +51,30 @@ class DomainClassifier:
         return counts, odds / odds.sum(axis=1, keepdims=True)
 
 
+def _common_words(texts: DataFrame, domains: int) -> tuple[list[str], np.ndarray]:
+    """The most frequent words of ``texts`` and how often each stands in the texts of every ``owner``.
+
+    Words are counted on the executors; only the vocabulary reaches the driver.
+    """
+
+    def start():
+        def convert(batch):
+            words, at, offsets = coded_words(batch["text"])
+            owner = np.repeat(batch["owner"].to_numpy(), np.diff(offsets)).astype(np.int64)
+            places, n = np.unique(at * domains + owner, return_counts=True)
+            return {"word": [words[i] for i in places // domains], "owner": places % domains, "n": n}
+        return convert
+
+    found = map_batches(texts.select("owner", "text"), start, "word string, owner int, n long")
+    top = (found.groupBy("word", "owner").agg(F.sum("n").alias("n"))
+           .groupBy("word").agg(F.sum("n").alias("total"), F.collect_list("owner").alias("owners"), F.collect_list("n").alias("counts"))
+           .orderBy(F.desc("total"), "word").limit(VOCABULARY).toArrow().combine_chunks())
+    counts = np.zeros((top.num_rows, domains), dtype=np.int64)
+    for row, (owners, own) in enumerate(zip(top["owners"], top["counts"])):
+        counts[row, owners.values.to_numpy()] = own.values.to_numpy()
+    return top["word"].to_pylist(), counts
+
+
 def learn_domains(docs: DataFrame, domain: str, texts: int = TEXTS_PER_DOMAIN) -> DomainClassifier:
     """Learn word likelihoods from about ``texts`` distinct texts of every ``domain`` that is not null.
 
@@ -65,21 +89,17 @@ def learn_domains(docs: DataFrame, domain: str, texts: int = TEXTS_PER_DOMAIN) -
     rows_of = {name: rows for name, rows, _ in sizes}
     domains = sorted(rows_of) or [""]
     # Hashes are spread evenly, so the share of them below a limit is the share of texts.
-    limits = [(name, min((1 << 63) - 1, (texts << 64) // max(distinct, 1) - (1 << 63))) for name, _, distinct in sizes]
-    limits = docs.sparkSession.createDataFrame(limits, "domain string, last long")
-    chosen = (labelled.join(F.broadcast(limits), "domain").where("order <= last")
-              .dropDuplicates(["domain", "order"]).select("domain", "text").toArrow())
-    labels = chosen["domain"].to_pylist()
-    words, at, offsets = coded_words(pa.array(chosen["text"].to_pylist(), pa.string()))
-    owner = np.repeat([domains.index(label) for label in labels], np.diff(offsets)).astype(np.int64)
-    counts = np.bincount(at * len(domains) + owner, minlength=len(words) * len(domains)).reshape(-1, len(domains))
-    top = sorted(range(len(words)), key=lambda i: (-counts[i].sum(), words[i]))[:VOCABULARY]
-    smooth = counts[top] + 0.5
-    likelihood = np.log(smooth / smooth.sum(axis=0)) if top else np.zeros((0, len(domains)))
-    likelihood -= likelihood.mean(axis=1, keepdims=True) if top else 0
+    limits = [(name, domains.index(name), min((1 << 63) - 1, (texts << 64) // max(distinct, 1) - (1 << 63)))
+              for name, _, distinct in sizes]
+    limits = docs.sparkSession.createDataFrame(limits, "domain string, owner int, last long")
+    chosen = labelled.join(F.broadcast(limits), "domain").where("order <= last").dropDuplicates(["domain", "order"])
+    words, counts = _common_words(chosen, len(domains))
+    smooth = counts + 0.5
+    likelihood = np.log(smooth / smooth.sum(axis=0)) if words else np.zeros((0, len(domains)))
+    likelihood -= likelihood.mean(axis=1, keepdims=True) if words else 0
     shares = np.array([rows_of.get(name, 0) + 1 for name in domains], dtype=float)
     # Entry 0 stands for every word that is not known and says nothing.
-    return DomainClassifier(domains, {words[i]: n for n, i in enumerate(top, 1)},
+    return DomainClassifier(domains, {word: n for n, word in enumerate(words, 1)},
                             np.vstack([np.zeros(len(domains)), likelihood]), np.log(shares / shares.sum()))
 
 
