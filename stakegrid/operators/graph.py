@@ -67,33 +67,58 @@ def closed_cycles(edges: DataFrame) -> DataFrame:
     return walks.join(on_cycle, ["year", "node"], "left_semi").select("year", "node", F.col("least").alias("cycle"))
 
 
-def ultimate_owner_chains(control_years: DataFrame) -> DataFrame:
-    """Per (company, year) with an edge: its ultimate owners and the distance to the nearest.
+def final_owners(edges: DataFrame) -> DataFrame:
+    """All (year, src, node, depth): nodes without an outgoing edge that year that ``src`` reaches,
+    with the fewest edges needed.
 
-    Ultimate owners are reachable IDs without an outgoing edge that year; when
-    every path ends in a cycle, the reachable IDs on cycles.  A cycle that no edge
-    leaves counts as one node, whose members are listed only in the result.
+    Walks from the owners back to what they own, so the nodes between them are never paired.
+    """
+    has_out = edges.select("year", F.col("src").alias("node"), F.lit(True).alias("is_owned")).distinct()
+    links = materialize(edges.withColumnRenamed("dst", "node").join(has_out, ["year", "node"], "left"), "links-by-owner")
+    frontier = links.where("is_owned is null").select("year", "src", "node", F.lit(1).cast("bigint").alias("depth"))
+    onward = links.where("is_owned").select("year", F.col("node").alias("src"), F.col("src").alias("owned"))
+    found = frontier
+    while True:
+        grown = (frontier.join(onward, ["year", "src"])
+                 .select("year", F.col("owned").alias("src"), "node", (F.col("depth") + 1).alias("depth"))
+                 .distinct().join(found, ["year", "src", "node"], "left_anti"))
+        frontier = materialize(grown, "final-owners")
+        if frontier.isEmpty():
+            return found
+        found = found.unionByName(frontier)
+
+
+def cycle_owners(edges: DataFrame) -> DataFrame:
+    """Per (year, src) the nodes on cycles that it reaches, in arrays ``ids``, and its distance to each.
+
+    ``edges`` are those of nodes whose every path ends in a cycle.  A cycle that no edge leaves
+    counts as one node, whose members are listed only in the result.
     """
-    edges = materialize(_edges(control_years), "links")
     closed = materialize(closed_cycles(edges), "cycles")
     members = closed.groupBy("year", "cycle").agg(F.array_sort(F.collect_list("node")).alias("ids"))
     reach = reachability(edges.join(closed.select("year", F.col("node").alias("src")), ["year", "src"], "left_anti"))
-    has_out = edges.select("year", F.col("src").alias("node")).distinct()
     on_cycle = reach.where(F.col("src") == F.col("node")).select("year", "node").distinct()
     entered = (reach.join(closed, ["year", "node"]).select("year", "src", "cycle", "depth")
                .unionByName(closed.select("year", F.col("node").alias("src"), "cycle", F.lit(1).cast("bigint").alias("depth"))))
-    found = lambda rows, ids, final: rows.select("year", "src", "depth", ids.alias("ids"), F.lit(final).alias("final"))
-    owners = (found(reach.join(has_out, ["year", "node"], "left_anti"), F.array("node"), True)
-              .unionByName(found(reach.join(on_cycle, ["year", "node"], "left_semi"), F.array("node"), False))
-              .unionByName(found(entered.join(members, ["year", "cycle"]), F.col("ids"), False)))
-    # Cycle members count only when a company reaches no final owner.
-    final = F.col("final")
-    both = owners.groupBy(F.col("src").alias("BVD_ID"), "year").agg(
-        F.collect_set(F.when(final, F.col("ids"))).alias("ends"), F.min(F.when(final, F.col("depth"))).alias("to_end"),
-        F.collect_set(F.when(~final, F.col("ids"))).alias("cycles"), F.min("depth").alias("to_any"))
-    ids = F.flatten(F.when(F.size("ends") > 0, F.col("ends")).otherwise(F.col("cycles")))
-    return both.select("BVD_ID", "year", F.array_sort(F.array_distinct(ids)).alias("ultimate_ids"),
-                       F.coalesce("to_end", "to_any").alias("depth"))
+    return (reach.join(on_cycle, ["year", "node"], "left_semi").select("year", "src", F.array("node").alias("ids"), "depth")
+            .unionByName(entered.join(members, ["year", "cycle"]).select("year", "src", "ids", "depth")))
+
+
+def ultimate_owner_chains(control_years: DataFrame) -> DataFrame:
+    """Per (company, year) with an edge: its ultimate owners and the distance to the nearest.
+
+    Ultimate owners are reachable IDs without an outgoing edge that year; when
+    every path ends in a cycle, the reachable IDs on cycles.
+    """
+    edges = materialize(_edges(control_years), "links")
+    final = final_owners(edges)
+    owned = (final.groupBy("year", "src")
+             .agg(F.array_sort(F.collect_list("node")).alias("ultimate_ids"), F.min("depth").alias("depth")))
+    # Whatever these reach has no final owner either, so their links are a graph of their own.
+    circling = materialize(edges.join(final.select("year", "src").distinct(), ["year", "src"], "left_anti"), "circling-links")
+    caught = (cycle_owners(circling).groupBy("year", "src")
+              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("ultimate_ids"), F.min("depth").alias("depth")))
+    return owned.unionByName(caught).select(F.col("src").alias("BVD_ID"), "year", "ultimate_ids", "depth")
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -71,6 +71,17 @@ def test_ultimate_owners_match_brute_force(spark):
             assert got[(company, year)] == expected
 
 
+def test_companies_between_owner_and_owned_are_not_paired(spark, monkeypatch):
+    stored, keep = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df, purpose: stored.append(keep(df, purpose)) or stored[-1])
+    chain = [f"N{i:02d}" for i in range(13)]
+    edges = [(a, b, 2001) for a, b in zip(chain, chain[1:])]
+    got = {r["BVD_ID"]: (r["ultimate_ids"], r["depth"]) for r in graph.ultimate_owner_chains(control(spark, edges)).collect()}
+    assert got == {a: (["N12"], 12 - i) for i, a in enumerate(chain[:-1])}
+    # The links, twice, and one row for each company; all pairs would be 78 rows more.
+    assert sum(df.count() for df in stored) <= 3 * len(edges)
+
+
 def test_a_large_cycle_is_stored_once(spark, monkeypatch):
     ring = [f"R{i:03d}" for i in range(200)]
     edges = [(a, b, 2000) for a, b in zip(ring, ring[1:] + ring[:1])]
