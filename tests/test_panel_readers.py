@@ -2,11 +2,12 @@
 
 import pytest
 
-from stakegrid.plans import panel_jobs
+from stakegrid.plans import consolidation, panel_jobs
 
 
 @pytest.mark.parametrize("job", [
     panel_jobs.coverage_by_year,
+    consolidation.update_after_refresh,
 ])
 def test_panel_files_are_read_without_python_workers(spark, data_dir, monkeypatch, job):
     def refuse(*_):
