@@ -9,6 +9,7 @@ from stakegrid.plans import consolidation, panel_jobs
     panel_jobs.coverage_by_year,
     consolidation.update_after_refresh,
     panel_jobs.panel_union,
+    panel_jobs.panel_sink,
 ])
 def test_panel_files_are_read_without_python_workers(spark, data_dir, monkeypatch, job):
     def refuse(*_):
