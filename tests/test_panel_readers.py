@@ -11,6 +11,7 @@ from stakegrid.plans import consolidation, panel_jobs
     panel_jobs.panel_union,
     panel_jobs.panel_sink,
     panel_jobs.guo_country_mix,
+    panel_jobs.panel_diff,
 ])
 def test_panel_files_are_read_without_python_workers(spark, data_dir, monkeypatch, job):
     def refuse(*_):
