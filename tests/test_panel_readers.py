@@ -19,4 +19,4 @@ def test_panel_files_are_read_without_python_workers(spark, data_dir, monkeypatc
 
     for name in ("mapInArrow", "mapInPandas"):
         monkeypatch.setattr(type(spark.range(0)), name, refuse)
-    assert job(spark, data_dir).count()
+    assert job(spark, f"{data_dir}/sf0.001").count()
