@@ -12,10 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stakegrid.operators.panel_versions import version_order, written_files
 from stakegrid.schemas import DEFAULT_MODEL, PANEL_COLUMNS
-from stakegrid.session import materialize, path_exists, work_dir
+from stakegrid.session import empty_table, materialize, path_exists, work_dir
 from stakegrid.sources.csv_files import typed_panel_rows
 from stakegrid.sources.tables import Tables
 
@@ -26,7 +27,7 @@ MERGED = "file_name string, written_at timestamp, refreshed boolean, file_id big
 def merged_versions(spark: SparkSession, path: str) -> DataFrame:
     """The current version of every file name in the dataset, with the run that merged it."""
     if not path_exists(spark, f"{path}/files"):
-        return spark.createDataFrame([], MERGED)
+        return empty_table(spark, T.StructType.fromDDL(MERGED))
     merged = spark.read.schema(MERGED).parquet(f"{path}/files")
     return merged.groupBy("file_name").agg(F.max_by(F.struct(*VERSION, "run", "part"), version_order()).alias("v")).select("file_name", "v.*")
 

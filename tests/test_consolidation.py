@@ -38,3 +38,11 @@ def test_all_panels(spark, data_dir):
     company = F.concat("BVD_ID", F.lit("_gpt-5_panel.csv"))
     plain = lambda rows: sorted(map(str, rows.where(~company.isin(refreshed)).select(*PANEL_COLUMNS, "file_id", "line").collect()))
     assert plain(found) == plain(panel_jobs.consolidated_rows(spark, folder)) and found.where("run = 2").count() > 0
+
+
+def test_a_new_dataset_starts_without_python_workers(spark, scratch, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("a list would be passed on to Python workers")
+
+    monkeypatch.setattr(type(spark), "createDataFrame", refuse)
+    assert consolidation.merged_versions(spark, f"{scratch}/none").count() == 0
