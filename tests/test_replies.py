@@ -1,5 +1,6 @@
 """Reply parsing: file names, newest attempts, text extraction, the three table layouts, cell typing."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -157,3 +158,10 @@ def test_text_after_a_json_value_is_rejected(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     valid = rows.where(cells.parse_json("t").isNotNull()).select("i").collect()
     assert sorted(row.i for row in valid) == [0, 1, 2]
+
+
+def test_newest_bodies_of_a_stage_join_no_other_stage(spark):
+    at = dt.datetime(2026, 3, 1)
+    # Both files carry the number 1, so a join with the bodies of all stages finds two.
+    log = spark.createDataFrame([(1, "A_gpt-5_json.json", at, "table"), (1, "A_gpt-5_websearch.json", at, "notes")], RESPONSE_LOG)
+    assert [row.body for row in replies.latest_bodies(log, "json").collect()] == ["table"]
