@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stakegrid.functions.plan import where_not_null
 from stakegrid.operators.journal import Journal
-from stakegrid.operators.master import build_master, company_context_json
+from stakegrid.operators.master import build_master, company_context_json, register_rows
 from stakegrid.operators.names import first_company_names
 from stakegrid.operators.progress import pending_companies
-from stakegrid.operators.replies import latest_bodies, with_texts
+from stakegrid.operators.replies import latest_bodies, replies_of, with_texts
 from stakegrid.schemas import (
     DEFAULT_MODEL, PANEL_FIRST_YEAR, PANEL_LAST_YEAR, REPLY_COLUMNS, RESEARCH_FIELDS,
     STAGE_RESEARCH, STAGE_STRUCTURE,
@@ -118,18 +119,14 @@ def structure_requests(firm_years: DataFrame, control_years: DataFrame, response
 def structure_requests_for(companies: DataFrame, firm_years: DataFrame, control_years: DataFrame,
                            response_log: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     """One structuring request per company of ``companies`` whose newest research reply has text."""
-    # Three branches read these ids; both registers are cut down to them before the context is built.
+    # The branches below read these ids; the log and both registers are cut down to them first.
     todo = materialize(companies.select("BVD_ID").distinct(), "companies")
-    of_todo = lambda register: register.join(
-        todo, F.col("bvd_id_number") == F.col("BVD_ID"), "left_semi")
-    research =(with_texts(latest_bodies(response_log.where(
-        F.col("file_name").endswith(f"_{model}_{STAGE_RESEARCH}.json")), STAGE_RESEARCH))
-        .where(F.col("model") == F.lit(model))
-        .select("BVD_ID", F.col("log_id").alias("research_log_id"), F.col("first_text").alias("research_text")))
-    master = build_master(of_todo(firm_years), of_todo(control_years))
+    replies = latest_bodies(replies_of(response_log, todo, model, STAGE_RESEARCH), STAGE_RESEARCH)
+    research = where_not_null(with_texts(replies).select(
+        "BVD_ID", F.col("log_id").alias("research_log_id"), F.col("first_text").alias("research_text")), "research_text")
+    master = build_master(register_rows(firm_years, todo), register_rows(control_years, todo))
     context = company_context_json(master).select("BVD_ID", "context")
-    req = (todo.join(research, "BVD_ID").where(F.col("research_text").isNotNull())
-           .join(context, "BVD_ID", "left"))
+    req = todo.join(research, "BVD_ID").join(context, "BVD_ID", "left")
     return req.select("BVD_ID", F.lit(model).alias("model"), "research_log_id", "research_text", "context",
                       structure_prompt(F.col("research_text"), F.col("context")).alias("prompt"))
 

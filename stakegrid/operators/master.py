@@ -30,6 +30,11 @@ CONTROL_COLUMNS = {
 }
 
 
+def register_rows(register: DataFrame, companies: DataFrame) -> DataFrame:
+    """The rows of a register that belong to ``companies`` (a ``BVD_ID`` column)."""
+    return register.join(companies.select("BVD_ID"), F.col("bvd_id_number") == F.col("BVD_ID"), "left_semi")
+
+
 def firms(firm_years: DataFrame) -> DataFrame:
     """Firm rows with empty strings as null, under the master's column names."""
     return select_rename(blank_strings_to_null(firm_years), FIRM_COLUMNS)

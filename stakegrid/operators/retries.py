@@ -50,10 +50,15 @@ def call_retry_plan(firm_years: DataFrame, response_log: DataFrame, panel_files:
     A stage is open when a call or a reply of it failed and its newest reply is missing or
     rejected.  Research comes before structuring.  Companies never called give no row.
     """
-    # Stored, as judging parses every text and both steps below need the verdicts.
-    rejected = materialize(rejected_replies(response_log), "rejected-replies")
+    # Judging parses every text, so replies of finished and unknown companies are left out first.  They are
+    # found without their texts and matched by number, which spreads a company with many replies over all tasks.
+    wanted = (parse_file_names(response_log).join(company_ids(firm_years), "BVD_ID", "left_semi")
+              .join(panel_names(panel_files), ["BVD_ID", "model"], "left_anti").select(F.col("log_id").alias("wanted_id")))
+    replies = response_log.join(wanted, F.col("log_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    # Stored, as both steps below need the verdicts.
+    rejected = materialize(rejected_replies(replies), "rejected-replies")
     unfinished = (call_failures(rejected, call_log)
-                  .join(accepted_replies(response_log, rejected).select(*KEYS), KEYS, "left_anti")
+                  .join(accepted_replies(replies, rejected).select(*KEYS), KEYS, "left_anti")
                   .join(company_ids(firm_years), "BVD_ID", "left_semi")
                   .join(panel_names(panel_files), ["BVD_ID", "model"], "left_anti"))
     first = F.min_by(F.struct("stage", "last", "failures"), F.when(F.col("stage") == STAGE_RESEARCH, 0).otherwise(1))

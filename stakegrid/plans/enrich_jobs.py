@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakegrid.operators import budget, enrich, journal
+from stakegrid.operators.master import register_rows
 from stakegrid.operators.panel import format_replies
 from stakegrid.operators.progress import first_pending, pending_companies
 from stakegrid.operators.progress import refresh_companies as refresh_companies_plan
-from stakegrid.operators.replies import latest_bodies, parse_tables, reply_cells
+from stakegrid.operators.replies import latest_reply_cells, parse_file_names, replies_of
 from stakegrid.operators.retries import call_retry_plan
 from stakegrid.plans.store import append_replies, read_panels, read_replies, write_panels
 from stakegrid.schemas import (
     CALL_LOG, DEFAULT_MODEL, MOST_ATTEMPTS, PANEL_COLUMNS, RUN_BUDGET_NANO, STAGE_RESEARCH, STAGE_STRUCTURE,
 )
-from stakegrid.session import materialize, path_exists, work_dir
+from stakegrid.session import empty_table, materialize, path_exists, work_dir
 from stakegrid.sources.tables import Tables
 
 
@@ -68,7 +69,7 @@ class RunState:
     def call_log(self) -> DataFrame:
         """The calls of this run's state that left no reply, in the call log's shape."""
         if not path_exists(self.spark, self.calls_path):
-            return self.spark.createDataFrame([], CALL_LOG)
+            return empty_table(self.spark, CALL_LOG)
         failed = self.spark.read.schema(enrich.CALL_RESULT).parquet(self.calls_path).where("error is not null")
         known = {"bvd_id": F.col("BVD_ID"), "model": F.col("model"), "stage": F.col("stage"),
                  "called_at": F.col("saved_at"), "error": F.col("error")}
@@ -152,7 +153,8 @@ def incremental_run(spark: SparkSession, folder: str, client_factory: Callable,
     state = RunState(spark, folder, state_dir or work_dir(spark, "run"))
     t = state.tables
     # A rejected reply counts as saved, so its stage has to be asked for again.
-    failed = materialize(call_retry_plan(t.firm_years, state.reply_log(), state.panel_files(), state.call_log())
+    replies = parse_file_names(state.reply_log()).where(F.col("model") == F.lit(model))
+    failed = materialize(call_retry_plan(t.firm_years, replies, state.panel_files(), state.call_log())
                          .where(F.col("model") == F.lit(model)), "retries")
     given_up = failed.where(F.col("failures") >= attempts)
     given_up.write.mode("overwrite").parquet(f"{state.state_dir}/given_up")
@@ -161,15 +163,14 @@ def incremental_run(spark: SparkSession, folder: str, client_factory: Callable,
     again = failed.join(chosen.select("BVD_ID"), "BVD_ID", "left_semi")
     need_research = (chosen.where(~F.col("has_research")).select("BVD_ID")
                      .union(again.where(F.col("stage") == STAGE_RESEARCH).select("BVD_ID")).distinct())
-    research = enrich.research_requests_for(need_research, t.firm_years, model)
+    research = enrich.research_requests_for(need_research, register_rows(t.firm_years, chosen), model)
     r_calls = run_stage(state, research, client_factory, STAGE_RESEARCH, parallelism)
 
-    structure = enrich.structure_requests(t.firm_years, t.control_years, state.reply_log(),
-                                          state.panel_files(), model) \
-        .join(chosen.select("BVD_ID"), "BVD_ID", "left_semi")
-    structure = structure.unionByName(enrich.structure_requests_for(
-        again.where(F.col("stage") == STAGE_STRUCTURE).select("BVD_ID"), t.firm_years, t.control_years,
-        state.reply_log(), model)).dropDuplicates(["BVD_ID"])
+    # Companies whose research is still missing give no request.
+    need_structure = (chosen.where(~F.col("has_structure")).select("BVD_ID")
+                      .union(again.where(F.col("stage") == STAGE_STRUCTURE).select("BVD_ID")))
+    structure = enrich.structure_requests_for(need_structure, t.firm_years, t.control_years, state.reply_log(), model) \
+        .dropDuplicates(["BVD_ID"])
     s_calls = run_stage(state, structure, client_factory, STAGE_STRUCTURE, parallelism)
 
     written = _format_and_store(state, chosen.select("BVD_ID"), model)
@@ -202,10 +203,8 @@ def budget_run(spark: SparkSession, folder: str, client_factory: Callable, state
 def _format_and_store(state: RunState, companies: DataFrame, model: str) -> DataFrame:
     """Format the newest structured replies of ``companies`` and replace their stored panels."""
     t = state.tables
-    replies = latest_bodies(state.reply_log(), STAGE_STRUCTURE).where(F.col("model") == F.lit(model)) \
-        .join(companies, "BVD_ID", "left_semi")
-    cells = reply_cells(parse_tables(replies), complete_only=True)
-    panel = format_replies(cells, t.firm_years, t.ownership_names)
+    cells = latest_reply_cells(replies_of(state.reply_log(), companies, model, STAGE_STRUCTURE), complete_only=True)
+    panel = format_replies(cells, register_rows(t.firm_years, companies), t.ownership_names)
     written = materialize(panel.select(*PANEL_COLUMNS, "model", "row_pos", "owner_pos"), "run-panels")
     if not written.isEmpty():
         write_panels(written, state.panels_path)

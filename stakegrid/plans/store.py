@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stakegrid.schemas import PANEL_COLUMNS, PANEL_SCHEMA, STORED_REPLY
-from stakegrid.session import materialize, path_exists
+from stakegrid.session import empty_table, materialize, path_exists
 
 PANEL_STORE_SCHEMA = T.StructType([
     *PANEL_SCHEMA.fields,
@@ -65,7 +65,7 @@ def current_generations(spark: SparkSession, path: str) -> DataFrame:
 def read_panels(spark: SparkSession, path: str) -> DataFrame:
     """The stored panels: the 17 panel columns, ``model``, ``row_pos`` and ``owner_pos``."""
     if not path_exists(spark, f"{path}/index"):
-        return spark.createDataFrame([], PANEL_STORE_SCHEMA).select(*PANEL_COLUMNS, "model", "row_pos", "owner_pos")
+        return empty_table(spark, PANEL_STORE_SCHEMA).select(*PANEL_COLUMNS, "model", "row_pos", "owner_pos")
     rows = spark.read.schema(PANEL_STORE_SCHEMA).parquet(f"{path}/rows")
     current = current_generations(spark, path)
     return (rows.join(current, ["model", "BVD_ID", "gen"], "left_semi")

@@ -10,7 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from stakegrid.operators import costs, progress
+from stakegrid.operators import costs, progress, retries
 from stakegrid.plans import enrich_jobs
 from stakegrid.plans import progress_jobs
 from stakegrid.schemas import CALL_LOG, CONTROL_YEARS, OWNERSHIP_NAMES
@@ -205,3 +205,19 @@ def test_budget_run_calls_only_what_the_plan_marks(spark, data_dir, scratch):
     assert {i for i, n in calls.items() if n} == {i for i, r in plan.items() if r.decision == "call"} != set()
     assert all(n <= len(plan[i].stages) for i, n in calls.items())
     assert {r.decision for r in plan.values()} >= {"call", "later"}
+
+
+def test_only_replies_of_unfinished_register_companies_are_judged(spark, monkeypatch):
+    judged, judge, at = [], retries.with_failure_reason, dt.datetime(2026, 3, 1)
+
+    def watched(replies):
+        judged.extend(row.log_id for row in replies.collect())
+        return judge(replies)
+
+    monkeypatch.setattr(retries, "with_failure_reason", watched)
+    # Made up for the test: A has its panel, Q is not in the register.
+    log = spark.createDataFrame([(i, f"{c}_gpt-5_json.json", at, "broken") for i, c in enumerate("ABQ")], RESPONSE_LOG)
+    panels = spark.createDataFrame([(1, "A_gpt-5_panel.csv", at, "")], PANEL_FILES)
+    plan = retries.call_retry_plan(firms(spark, ["A", "B"]), log, panels, spark.createDataFrame([], CALL_LOG)).collect()
+    assert [(row.BVD_ID, row.last_error) for row in plan] == [("B", "bad_envelope")]
+    assert judged == [1]
